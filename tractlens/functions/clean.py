@@ -74,7 +74,7 @@ def text_flag(c: Column | str, true_word: str) -> Column:
 def coerce_date(c: Column | str, fmt: str) -> Column:
     """Text to date with the given pattern; bad or empty text gives null."""
     t = F.trim(_col(c))
-    return F.when(t != "", F.try_to_date(t, F.lit(fmt)))
+    return F.when(t != "", F.try_to_date(t, fmt))
 
 
 def matches_word(c: Column | str, words: tuple[str, ...]) -> Column:
