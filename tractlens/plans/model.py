@@ -26,6 +26,12 @@ class StudyModel:
         self.root = root
         self.stored = dict(stored or {})
 
+    def forget(self) -> None:
+        """Drop every built table so the next access rebuilds it (reading
+        stored tables where they exist)."""
+        for key in [k for k in self.__dict__ if k not in ("spark", "root", "stored")]:
+            del self.__dict__[key]
+
     def raw(self, name: str) -> DataFrame:
         """A raw input table with its file order columns."""
         return with_file_order(read_table(self.spark, self.root, name))

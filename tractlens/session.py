@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -45,10 +46,17 @@ def shared_dir(spark: SparkSession) -> str:
     folder = spark.sparkContext.getCheckpointDir()
     if not folder:
         folder = spark.conf.get("spark.checkpoint.dir", None)
+        if folder:
+            spark.sparkContext.setCheckpointDir(folder)
     if not folder:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a shared folder "
-            "(for example with build_session(checkpoint_dir=...))")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; set it to a shared folder "
+                "(for example with build_session(checkpoint_dir=...))")
+        # a single-machine session: its own disk is the shared folder
+        folder = tempfile.mkdtemp(prefix="tractlens-")
+        spark.sparkContext.setCheckpointDir(folder)
+        folder = spark.sparkContext.getCheckpointDir()
     return folder.rstrip("/")
 
 
