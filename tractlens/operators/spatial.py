@@ -26,6 +26,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tractlens.session import shared_dir
 from tractlens.functions.geo import (METERS_PER_DEG_LON_EQUATOR, MIN_METERS_PER_DEG_LAT,
                                      ellipsoid_distance, planar_sq_distance)
 
@@ -76,9 +77,9 @@ def nearest_planar(units: DataFrame, targets: DataFrame, unit_id: str, unit_lon:
             .select(F.col(unit_id).alias("_uid"), F.col(unit_lon).alias("_ulon"),
                     F.col(unit_lat).alias("_ulat")))
     done: list[DataFrame] = []
-    cached: list[DataFrame] = [pts]
     offsets = F.array(*[F.struct(F.lit(i).alias("dx"), F.lit(j).alias("dy"))
                         for i in (-1, 0, 1) for j in (-1, 0, 1)])
+    shared_dir(spark)  # make sure checkpoints have a home
     while True:
         last = s > 2 * extent + 1.0
         cells_t = pts.select("*", F.floor(F.col("_tlon") / s).alias("_cx"),
@@ -87,23 +88,26 @@ def nearest_planar(units: DataFrame, targets: DataFrame, unit_id: str, unit_lon:
             "_uid", "_ulon", "_ulat",
             (F.floor(F.col("_ulon") / s) + F.col("_o.dx")).alias("_cx"),
             (F.floor(F.col("_ulat") / s) + F.col("_o.dy")).alias("_cy"))
-        best = (probe.join(cells_t, ["_cx", "_cy"])
-                .groupBy("_uid")
-                .agg(F.min(F.struct(planar_sq_distance("_ulon", "_ulat", "_tlon", "_tlat")
-                                    .alias("d2"), "_tid", "_tlon", "_tlat")).alias("b")))
+        cand = F.when(F.col("_tid").isNotNull(), F.struct(
+            planar_sq_distance("_ulon", "_ulat", "_tlon", "_tlat").alias("d2"),
+            "_tid", "_tlon", "_tlat"))
+        # one row per unresolved unit (null best when no target is near);
+        # checkpointing cuts the lineage so round k's plan does not carry
+        # every earlier round
+        best = (probe.join(cells_t, ["_cx", "_cy"], "left")
+                .groupBy("_uid", "_ulon", "_ulat").agg(F.min(cand).alias("b"))
+                .checkpoint(eager=True))
         # strictly closer than one cell width: no target outside the block
         # can be as close, so neither the distance nor the tie-break changes
-        final = best if last else best.filter(F.col("b.d2") < s * s)
-        final = final.persist()
-        cached.append(final)
-        done.append(final)
+        ok = F.col("b").isNotNull() & (F.lit(last) | (F.col("b.d2") < s * s))
+        done.append(best.filter(ok))
         if last:
             break
-        todo = todo.join(final.select("_uid"), "_uid", "left_anti").persist()
-        cached.append(todo)
+        todo = best.filter(~ok).select("_uid", "_ulon", "_ulat")
         if todo.isEmpty():
             break
         s *= 2
+    pts.unpersist()
     out = done[0]
     for d in done[1:]:
         out = out.unionByName(d)

@@ -196,9 +196,9 @@ def mann_whitney_delta(m: StudyModel) -> DataFrame:
                    nn.cast("double").alias("_n"))
     n1d, n2d, n = F.col("n1").cast("double"), F.col("n2").cast("double"), F.col("_n")
     u1 = F.when((F.col("n1") > 0) & (F.col("n2") > 0), F.col("_r1") - n1d * (n1d + 1) / 2)
-    var = n1d * n2d / 12 * ((n + 1) - F.col("_tie") / (n * (n - 1)))
-    sigma = F.when(var > 0, F.sqrt(var))
-    z = (u1 - n1d * n2d / 2 - 0.5) / sigma
+    var = n1d * n2d / 12 * ((n + 1) - F.try_divide(F.col("_tie"), n * (n - 1)))
+    sigma = F.when(u1.isNotNull() & (var > 0), F.sqrt(var))
+    z = F.try_divide(u1 - n1d * n2d / 2 - 0.5, sigma)
     return out.select("n1", "n2", u1.alias("u1"), z.alias("z"),
                       normal_upper_tail(z).alias("p_value"))
 

@@ -39,24 +39,25 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide working folder named by ``spark.checkpoint.dir``.
 
     Jobs that write intermediate or product tables put them below this
-    folder. It must be set on the session (or by ``build_session``); a
-    machine-local temporary folder would not survive the loss of an
-    executor on a cluster, so there is no silent fallback.
+    folder (the configured base, not Spark's per-application subfolder, so
+    a restarted application finds what an earlier one wrote). On a cluster
+    the setting is required: a machine-local folder would not survive the
+    loss of an executor. A local-mode session without the setting gets a
+    new folder on its own disk.
     """
-    folder = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    folder = sc.getConf().get("spark.checkpoint.dir", None)
     if not folder:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder:
-            spark.sparkContext.setCheckpointDir(folder)
+        current = sc.getCheckpointDir()
+        if current:
+            folder = current.rstrip("/").rsplit("/", 1)[0]
     if not folder:
-        if not spark.sparkContext.master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; set it to a shared folder "
                 "(for example with build_session(checkpoint_dir=...))")
-        # a single-machine session: its own disk is the shared folder
         folder = tempfile.mkdtemp(prefix="tractlens-")
-        spark.sparkContext.setCheckpointDir(folder)
-        folder = spark.sparkContext.getCheckpointDir()
+        sc.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
