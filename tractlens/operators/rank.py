@@ -41,6 +41,9 @@ def with_positions(df: DataFrame, order: Sequence[Column], group: Sequence[str]
     ``order`` holds sort expressions (``F.col(x).desc_nulls_last()`` ...);
     add a unique tie-breaker to make positions reproducible.
     """
+    # the range sampler and the numbering pass both read the input: keep it
+    # (memory and disk) so the work upstream runs once
+    df = df.persist()
     keys = [F.col(g).asc_nulls_last() for g in group] + list(order)
     ranged = df.repartitionByRange(_partitions(df, partitions), *keys).sortWithinPartitions(*keys)
     pid = F.spark_partition_id()

@@ -47,6 +47,7 @@ def minmax_scale(df: DataFrame, columns: dict[str, Column | str], scale: float =
     The extremes are one global aggregate row joined back by broadcast (one
     row is a fixed size), never a whole-table window.
     """
+    df = df.persist()  # read by the extremes and by the scaling pass
     exprs = []
     for name, c in columns.items():
         x = _c(c)

@@ -73,13 +73,14 @@ def nearest_planar(units: DataFrame, targets: DataFrame, unit_id: str, unit_lon:
         pts.unpersist()
         return spark.createDataFrame([], f"{unit_id} string, _tid string, _tlon double, "
                                          f"_tlat double, sq_deg double")
+    shared_dir(spark)  # make sure checkpoints have a home
+    # the units are read by every round: materialize them once
     todo = (units.filter(F.col(unit_lon).isNotNull() & F.col(unit_lat).isNotNull())
             .select(F.col(unit_id).alias("_uid"), F.col(unit_lon).alias("_ulon"),
-                    F.col(unit_lat).alias("_ulat")))
+                    F.col(unit_lat).alias("_ulat"))).checkpoint(eager=True)
     done: list[DataFrame] = []
     offsets = F.array(*[F.struct(F.lit(i).alias("dx"), F.lit(j).alias("dy"))
                         for i in (-1, 0, 1) for j in (-1, 0, 1)])
-    shared_dir(spark)  # make sure checkpoints have a home
     while True:
         last = s > 2 * extent + 1.0
         cells_t = pts.select("*", F.floor(F.col("_tlon") / s).alias("_cx"),

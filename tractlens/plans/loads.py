@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tractlens.functions.clean import (coerce_date, matches_word, optional_column, parse_integer,
                                        parse_measure_value, parse_number, sentinel_to_null,
                                        text_flag, zero_pad)
-from tractlens.functions.geo import polygon_area_centroid
+from tractlens.operators.polygons import polygon_stats
 from tractlens.operators.dedupe import FILE_PATH, ROW_INDEX, first_per_key
 from tractlens.operators.rank import with_positions, POS
 from tractlens.plans import constants as K
@@ -45,22 +45,20 @@ def tract_keys(tract_shapes: DataFrame) -> DataFrame:
 
 def polygon_centroids(shapes: DataFrame, level: str) -> DataFrame:
     """Signed area and planar area-weighted centroid of every boundary."""
-    c = polygon_area_centroid("rings")
-    return shapes.select(F.lit(level).alias("level"), "geoid", c.alias("_c")).select(
-        "level", "geoid", F.col("_c.area").alias("area"),
-        F.col("_c.cent_lon").alias("cent_lon"), F.col("_c.cent_lat").alias("cent_lat"))
+    return polygon_stats(shapes.select(F.lit(level).alias("level"), "geoid", "rings"),
+                         ["level", "geoid"])
 
 
 def build_geography(tract_shapes: DataFrame, vulnerability_tracts: DataFrame) -> DataFrame:
     """Tract dimension: keys, region tags, interior point, planar centroid
     and population (from the vulnerability file)."""
     county = F.concat(F.col("statefp"), F.col("countyfp"))
-    c = polygon_area_centroid("rings")
-    shapes = tract_shapes.select(
+    keys = ["tract_fips", "county_fips", "state_fips", "centroid_lat", "centroid_lon"]
+    shapes = polygon_stats(tract_shapes.select(
         F.col("geoid").alias("tract_fips"), county.alias("county_fips"),
         F.col("statefp").alias("state_fips"),
         parse_number("intptlat").alias("centroid_lat"),
-        parse_number("intptlon").alias("centroid_lon"), c.alias("_c"))
+        parse_number("intptlon").alias("centroid_lon"), "rings"), keys)
     pop = first_per_key(
         vulnerability_tracts.select(F.col("fips").alias("tract_fips"), "e_totpop",
                                     FILE_PATH, ROW_INDEX),
@@ -72,7 +70,7 @@ def build_geography(tract_shapes: DataFrame, vulnerability_tracts: DataFrame) ->
         F.col("county_fips").isin(*K.DELTA_COUNTIES).alias("is_delta"),
         F.col("county_fips").isin(*K.GULF_COAST_COUNTIES).alias("is_gulf_coast"),
         "centroid_lat", "centroid_lon",
-        F.col("_c.cent_lat").alias("cent_lat"), F.col("_c.cent_lon").alias("cent_lon"),
+        "cent_lat", "cent_lon",
         parse_measure_value("e_totpop").cast("bigint").alias("total_population"))
 
 
@@ -324,10 +322,11 @@ def county_points(county_shapes: DataFrame) -> DataFrame:
     """County name lookup: (state code, upper-case name) to county code and
     planar centroid rounded to 6 decimals; the smallest code wins if a name
     repeats within a state."""
-    c = polygon_area_centroid("rings")
-    pts = county_shapes.select(
-        "statefp", F.upper(F.col("name")).alias("_name"), "geoid",
-        F.round(c["cent_lat"], 6).alias("lat"), F.round(c["cent_lon"], 6).alias("lon"))
+    stats = polygon_stats(county_shapes.select(
+        "statefp", F.upper(F.col("name")).alias("_name"), "geoid", "rings"),
+        ["statefp", "_name", "geoid"])
+    pts = stats.select("statefp", "_name", "geoid", F.round("cent_lat", 6).alias("lat"),
+                       F.round("cent_lon", 6).alias("lon"))
     return first_per_key(pts, ["statefp", "_name"], ["geoid"], keep=["geoid", "lat", "lon"])
 
 
