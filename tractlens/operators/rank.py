@@ -41,15 +41,19 @@ def with_positions(df: DataFrame, order: Sequence[Column], group: Sequence[str]
     ``order`` holds sort expressions (``F.col(x).desc_nulls_last()`` ...);
     add a unique tie-breaker to make positions reproducible.
     """
-    # the range sampler and the numbering pass both read the input: keep it
+    # the range sampler and the shuffle both read the input: keep it
     # (memory and disk) so the work upstream runs once
     df = df.persist()
     keys = [F.col(g).asc_nulls_last() for g in group] + list(order)
     ranged = df.repartitionByRange(_partitions(df, partitions), *keys).sortWithinPartitions(*keys)
     pid = F.spark_partition_id()
+    # the partition id becomes data, and the numbered rows are materialized
+    # once: the counts and the rows below then see the same partitions even
+    # though a second range sampling would draw different bounds
     numbered = (ranged.withColumn("_pid", pid)
                 .withColumn("_local", F.monotonically_increasing_id()
-                            - F.shiftleft(pid.cast("long"), 33)))
+                            - F.shiftleft(pid.cast("long"), 33))).persist()
+    numbered.count()
     counts = numbered.groupBy("_pid", *group).agg(
         F.count(F.lit(1)).alias("_cnt"), F.min("_local").alias("_first"))
     before = Window.partitionBy(*group).orderBy("_pid") \
