@@ -51,19 +51,25 @@ def polygon_centroids(shapes: DataFrame, level: str) -> DataFrame:
 
 def build_geography(tract_shapes: DataFrame, vulnerability_tracts: DataFrame) -> DataFrame:
     """Tract dimension: keys, region tags, interior point, planar centroid
-    and population (from the vulnerability file)."""
+    and population (from the vulnerability file).
+
+    The centroid and the population are aggregates keyed by tract, attached
+    with left joins: a reader that selects neither gets both joins removed
+    by the optimizer, so it never reads the boundary rings.
+    """
     county = F.concat(F.col("statefp"), F.col("countyfp"))
-    keys = ["tract_fips", "county_fips", "state_fips", "centroid_lat", "centroid_lon"]
-    shapes = polygon_stats(tract_shapes.select(
+    base = tract_shapes.select(
         F.col("geoid").alias("tract_fips"), county.alias("county_fips"),
         F.col("statefp").alias("state_fips"),
         parse_number("intptlat").alias("centroid_lat"),
-        parse_number("intptlon").alias("centroid_lon"), "rings"), keys)
+        parse_number("intptlon").alias("centroid_lon"))
+    centroid = polygon_stats(tract_shapes.select(F.col("geoid").alias("tract_fips"), "rings"),
+                             ["tract_fips"]).select("tract_fips", "cent_lat", "cent_lon")
     pop = first_per_key(
         vulnerability_tracts.select(F.col("fips").alias("tract_fips"), "e_totpop",
                                     FILE_PATH, ROW_INDEX),
         ["tract_fips"], [FILE_PATH, ROW_INDEX], keep=["e_totpop"])
-    joined = shapes.join(pop, "tract_fips", "left")
+    joined = base.join(centroid, "tract_fips", "left").join(pop, "tract_fips", "left")
     region = region_of(F.col("county_fips"))
     return joined.select(
         "tract_fips", "county_fips", "state_fips", region.alias("region"),
