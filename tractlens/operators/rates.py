@@ -53,11 +53,12 @@ def minmax_scale(df: DataFrame, columns: dict[str, Column | str], scale: float =
         x = _c(c)
         exprs += [F.min(x).alias(f"_min_{name}"), F.max(x).alias(f"_max_{name}")]
     joined = attach_totals(df, df.agg(*exprs))
+    scaled = {}
     for name, c in columns.items():
         x, lo, hi = _c(c), F.col(f"_min_{name}"), F.col(f"_max_{name}")
-        joined = joined.withColumn(
-            name, F.when(hi != lo, F.lit(scale) * (x - lo) / (hi - lo)))
-    return joined.drop(*[f"_min_{n}" for n in columns], *[f"_max_{n}" for n in columns])
+        scaled[name] = F.when(hi != lo, F.lit(scale) * (x - lo) / (hi - lo))
+    return joined.withColumns(scaled).drop(*[f"_min_{n}" for n in columns],
+                                           *[f"_max_{n}" for n in columns])
 
 
 def attach_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
