@@ -23,6 +23,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tractlens.session import shared_dir
+
 POS = "_pos"
 SIZE = "_n"
 
@@ -43,17 +45,22 @@ def with_positions(df: DataFrame, order: Sequence[Column], group: Sequence[str]
     """
     # the range sampler and the shuffle both read the input: keep it
     # (memory and disk) so the work upstream runs once
+    cached_before = df.is_cached
     df = df.persist()
     keys = [F.col(g).asc_nulls_last() for g in group] + list(order)
     ranged = df.repartitionByRange(_partitions(df, partitions), *keys).sortWithinPartitions(*keys)
     pid = F.spark_partition_id()
-    # the partition id becomes data, and the numbered rows are materialized
-    # once: the counts and the rows below then see the same partitions even
-    # though a second range sampling would draw different bounds
+    # the partition id becomes data, and the numbered rows are written once
+    # to the shared checkpoint folder: the counts and the rows below then
+    # see the same partitions even though a second range sampling would draw
+    # different bounds, a lost executor costs no recomputation, and the plan
+    # below this point starts from the written rows
+    shared_dir(df.sparkSession)
     numbered = (ranged.withColumn("_pid", pid)
                 .withColumn("_local", F.monotonically_increasing_id()
-                            - F.shiftleft(pid.cast("long"), 33))).persist()
-    numbered.count()
+                            - F.shiftleft(pid.cast("long"), 33))).checkpoint(eager=True)
+    if not cached_before:
+        df.unpersist()
     counts = numbered.groupBy("_pid", *group).agg(
         F.count(F.lit(1)).alias("_cnt"), F.min("_local").alias("_first"))
     before = Window.partitionBy(*group).orderBy("_pid") \

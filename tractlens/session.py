@@ -16,6 +16,8 @@ def build_session(master: str | None = None, app_name: str = "tractlens",
     ANSI mode stays on (bad casts raise, so all parsing goes through
     ``try_cast``); adaptive execution coalesces small shuffles and splits
     skewed join partitions; time zone is UTC so dates do not shift.
+    Checkpoint files (written by whole-table ranks and the nearest-facility
+    rounds) are removed once the DataFrames reading them are gone.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -26,6 +28,7 @@ def build_session(master: str | None = None, app_name: str = "tractlens",
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.ansi.enabled", "true")
+               .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
                .config("spark.ui.enabled", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
