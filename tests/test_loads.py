@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from tractlens.operators.dedupe import first_per_key
+from tractlens.operators.dedupe import first_per_key, with_file_order
 from tractlens.plans import loads as L
 
 HM = ("release string, line_no bigint, stateabbr string, locationid string, year string, "
@@ -120,3 +120,36 @@ def test_hospital_county_match_by_name_and_state(spark):
     assert got["280002"].overall_rating is None and got["280002"].birthing_friendly is False
     assert got["280003"].county_fips is None and got["280003"].birthing_friendly is True
     assert got["280003"].zip == "386011" and got["280001"].has_emergency is True
+
+
+def _shapes_and_vulnerability(spark, folder):
+    ring = [(0.0, 0.0), (2.0, 0.0), (2.0, 2.0), (0.0, 2.0), (0.0, 0.0)]
+    shapes = spark.createDataFrame(
+        [("28049000100", "28", "049", "32.3", "-90.2", [[{"lon": x, "lat": y} for x, y in ring]]),
+         ("28001000200", "28", "001", "", "", [])],
+        "geoid string, statefp string, countyfp string, intptlat string, intptlon string, "
+        "rings array<array<struct<lon:double,lat:double>>>")
+    vuln = spark.createDataFrame([("28049000100", "1200"), ("28049000100", "7"),
+                                  ("28001000200", "-999")], "fips string, e_totpop string")
+    shapes.write.parquet(f"{folder}/tract_shapes")
+    vuln.coalesce(1).write.parquet(f"{folder}/vulnerability_tracts")
+    return (with_file_order(spark.read.parquet(f"{folder}/tract_shapes")),
+            with_file_order(spark.read.parquet(f"{folder}/vulnerability_tracts")))
+
+
+def test_geography_centroid_population_and_ring_pruning(spark, tmp_path):
+    shapes, vuln = _shapes_and_vulnerability(spark, str(tmp_path))
+    geo = L.build_geography(shapes, vuln)
+    rows = {r.tract_fips: r for r in geo.collect()}
+    assert len(rows) == 2
+    a = rows["28049000100"]
+    assert (a.region, a.cent_lon, a.cent_lat, a.total_population) == ("Jackson Metro", 1.0, 1.0, 1200)
+    assert (a.centroid_lat, a.centroid_lon) == (32.3, -90.2)
+    b = rows["28001000200"]
+    assert (b.cent_lon, b.cent_lat, b.total_population, b.centroid_lat) == (None, None, None, None)
+    # keys and population alone never read the boundary rings
+    light = geo.select("tract_fips", "region", "total_population")
+    plan = light._jdf.queryExecution().executedPlan().toString()
+    assert "rings" not in plan
+    assert "rings" in geo.select("cent_lat")._jdf.queryExecution().executedPlan().toString()
+    assert sorted(light.collect()) == sorted(geo.select("tract_fips", "region", "total_population").collect())
