@@ -13,7 +13,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SAMPLES = 48
+SAMPLES = 32
+#: Samples that one row bids for. Few at a time keep the generated code small
+#: enough to be compiled to machine code.
+AT_ONCE = 8
 #: A text has no value below so many times its mean once in 500 million samples.
 HOPELESS = 20.0
 _ID_BITS = 16
@@ -25,7 +28,7 @@ def _uniform(bits: Column, shift: int, width: int) -> Column:
     return (part.bitwiseAND(F.lit((1 << width) - 1)) + F.lit(0.5)) * F.lit(2.0 ** -width)
 
 
-def _draw(word: Column, weight: Column, total: Column, sample: int) -> Column:
+def _draw(word: Column, weight: Column, total: Column, seed: Column) -> Column:
     """A word's bid for one sample: the logarithm of its sampled value in the
     high bits, so that the smallest bid wins, and a checksum of the word and
     the weight's level in the low ones.
@@ -34,7 +37,7 @@ def _draw(word: Column, weight: Column, total: Column, sample: int) -> Column:
     1 / ``total``. Words whose value is surely above ``HOPELESS`` times that
     make no bid, which saves most of the logarithms.
     """
-    first, second = F.xxhash64(word, F.lit(2 * sample)), F.xxhash64(word, F.lit(2 * sample + 1))
+    first, second = F.xxhash64(word, seed), F.xxhash64(word, seed + 1)
     u = _uniform(first, 32, 32) * _uniform(first, 0, 32)
     v = _uniform(second, 43, 21) * _uniform(second, 22, 21)
     # sums of two exponential variables are gamma variables of shape 2
@@ -60,11 +63,16 @@ def fingerprints(texts: DataFrame, keys: list[str], text: str = "text") -> DataF
                         F.explode("words").alias("word"))
                 .select(*keys, "total", F.xxhash64("word").alias("word"))
                 .groupBy(*keys, "total", "word").agg(F.count("*").cast("double").alias("weight")))
-    bids = [F.min(_draw(F.col("word"), F.col("weight"), F.col("total"), i)).alias(f"bid{i}")
-            for i in range(SAMPLES)]
+    blocks = weighted.withColumn("block", F.explode(F.sequence(
+        F.lit(0), F.lit(SAMPLES - AT_ONCE), F.lit(AT_ONCE))))
+    bids = [F.min(_draw(F.col("word"), F.col("weight"), F.col("total"), 2 * (F.col("block") + i)))
+            .alias(f"bid{i}") for i in range(AT_ONCE)]
     low = F.lit((1 << _ID_BITS) - 1)
-    return weighted.groupBy(*keys).agg(*bids).select(*keys, F.array(
-        *[F.coalesce(F.col(f"bid{i}").bitwiseAND(low), F.lit(0)).cast("int") for i in range(SAMPLES)]).alias("samples"))
+    marks = F.array(*[F.coalesce(F.col(f"bid{i}").bitwiseAND(low), F.lit(0)).cast("int")
+                      for i in range(AT_ONCE)])
+    parts = F.sort_array(F.collect_list(F.struct("block", marks.alias("marks"))))
+    return blocks.groupBy(*keys, "block").agg(*bids).groupBy(*keys).agg(parts.alias("parts")) \
+        .select(*keys, F.flatten(F.col("parts.marks")).alias("samples"))
 
 
 def likeness(a: Column | str, b: Column | str) -> Column:
