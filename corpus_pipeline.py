@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tractlens.llm import BATCH_ROWS, read_texts
 from tractlens.llm.decontamination import without_items
 from tractlens.llm.language_id import language, learn_dictionaries
 from tractlens.llm.near_duplicates import near_duplicates
@@ -20,6 +21,7 @@ from tractlens.session import fresh_subdir
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents whose language can't be told; set that of the others."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
     found = docs.withColumn("_l", language("text", learn_dictionaries(docs)))
     return found.where("not _l.rejected").withColumn("lang", F.col("_l.lang")).select(docs.columns)
 
@@ -58,7 +60,7 @@ STAGES = [
 
 def run(spark: SparkSession, root: str) -> DataFrame:
     """Apply all stages to the documents below ``root``."""
-    docs = spark.read.parquet(f"{root}/documents.parquet")
+    docs = read_texts(spark, root)
     for _, stage in STAGES:
         path = fresh_subdir(spark, "corpus")
         stage(spark, docs, root).write.parquet(path)

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tractlens.llm import read_texts
 from tractlens.llm.words import PUNCTUATION, shingle_sets, shingles, slices, text_bytes, word_hashes
 
 
@@ -128,5 +129,5 @@ def without_items(documents: DataFrame, items: DataFrame, text: str = "text",
 
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """All benchmark items found in the documents."""
-    return find_items(spark.read.parquet(f"{root}/documents.parquet"),
+    return find_items(read_texts(spark, root),
                       spark.read.parquet(f"{root}/benchmark.parquet"))

@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tractlens.llm import read_texts
+
 #: Elements that begin a new line of text.
 BLOCKS = frozenset("""address article aside blockquote body caption center dd details dialog dir
     div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend
@@ -162,6 +164,6 @@ def content(html: Column | str) -> Column:
 
 def extract_pages(spark: SparkSession, root: str) -> DataFrame:
     """Main text of every page and its length in characters."""
-    pages = spark.read.parquet(f"{root}/pages.parquet")
+    pages = read_texts(spark, root, "pages")
     return pages.select("page_id", "url", content("html").alias("text")) \
         .withColumn("n_chars", F.length("text").cast("long"))

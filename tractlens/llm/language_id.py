@@ -18,6 +18,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tractlens.llm import read_texts
+
 UNKNOWN = "und"
 #: Labelled texts per language that make up its dictionary, and the
 #: characters taken from each of them.
@@ -119,7 +121,7 @@ def held_out(doc_id: Column | str = "doc_id") -> Column:
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """Predicted language of every document, learnt from the documents that
     are not held out."""
-    documents = spark.read.parquet(f"{root}/documents.parquet")
+    documents = read_texts(spark, root)
     known = learn_dictionaries(documents.where(~held_out()))
     found = documents.select("doc_id", held_out().alias("held_out"),
                              language("text", known).alias("l"))

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tractlens.llm import read_texts
 from tractlens.llm.components import components
 from tractlens.llm.words import mix, shingle_sets, slices, text_bytes, word_hashes
 from tractlens.session import shared_dir
@@ -194,6 +195,6 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
 def document_components(spark: SparkSession, root: str) -> DataFrame:
     """Near copies among all documents, on three-word shingles that agree in
     85 of 100; of each component the smallest id is kept."""
-    documents = spark.read.parquet(f"{root}/documents.parquet")
+    documents = read_texts(spark, root)
     return near_duplicates(documents, words=3, similarity=0.85).withColumn(
         "kept", F.col("doc_id") == F.col("component_id"))

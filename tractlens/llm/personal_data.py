@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tractlens.llm import read_texts
+
 KINDS = ("email", "ip", "card", "phone")
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -278,7 +280,7 @@ def redacted(text: Column | str, weights: np.ndarray | None = None) -> Column:
 def scan_documents(spark: SparkSession, root: str) -> DataFrame:
     """Personal data of every document: counts by kind, all spans, and a
     digest of those that the patterns find."""
-    documents = spark.read.parquet(f"{root}/documents.parquet")
+    documents = read_texts(spark, root)
     found = documents.select("doc_id", personal_spans("text").alias("s"))
     fixed = F.filter("s", lambda s: s["fixed"])
 

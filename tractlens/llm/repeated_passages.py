@@ -13,16 +13,19 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tractlens.llm import read_texts
 from tractlens.llm.words import sequence_hashes, slices, text_bytes, word_hashes
 
 WINDOW = 13
 PERIOD, COVER = 7, (0, 1, 3)
 ANCHOR = WINDOW - PERIOD + 1
 
-_ROWS = "hash long, salt long, doc_id long, pos int, run int"
+#: What changes from row to row stands together, which compresses best.
+_ROWS = "salt long, run int, doc_id long, hash long, pos int"
 
 
 def _hashed(batch: pa.RecordBatch, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -64,13 +67,31 @@ def _rows(hashes: np.ndarray, docs: np.ndarray, pos: np.ndarray, settled_all: bo
     new[1:] = (docs[s][1:] != docs[s][:-1]) | (pos[s][1:] != pos[s][:-1] + 1)
     run = np.diff(np.append(np.flatnonzero(new), len(s)))
     s = s[new]
-    return pa.RecordBatch.from_arrays(
-        [pa.array(np.concatenate((hashes[open_].view(np.int64), np.zeros(len(s), np.int64)))),
-         pa.array(np.concatenate((np.zeros(len(open_), np.int64), docs[s] * 2 + 1))),
-         pa.array(np.concatenate((docs[open_], docs[s]))),
-         pa.array(np.concatenate((pos[open_], pos[s])).astype(np.int32)),
-         pa.array(np.concatenate((np.ones(len(open_), np.int32), run.astype(np.int32))))],
-        ["hash", "salt", "doc_id", "pos", "run"])
+    both = {"salt": (np.zeros(len(open_), np.int64), docs[s] * 2 + 1),
+            "run": (np.ones(len(open_), np.int32), run.astype(np.int32)),
+            "doc_id": (docs[open_], docs[s]),
+            "hash": (hashes[open_].view(np.int64), np.zeros(len(s), np.int64)),
+            "pos": (pos[open_].astype(np.int32), pos[s].astype(np.int32))}
+    return pa.RecordBatch.from_pydict({k: np.concatenate(v) for k, v in both.items()})
+
+
+def _packed(batches):
+    """Compress the texts, which cross the network once."""
+    pack = zstandard.ZstdCompressor(level=1)
+    for batch in batches:
+        texts = [pack.compress((t.as_py() or "").encode()) for t in batch.column("text")]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.binary())],
+                                         ["doc_id", "packed"])
+
+
+def _unpacked(batches):
+    """The texts again, a few rows at a time."""
+    unpack = zstandard.ZstdDecompressor()
+    for whole in batches:
+        for at in range(0, whole.num_rows, 200):
+            batch = whole.slice(at, 200)
+            texts = [unpack.decompress(t.as_py()) for t in batch.column("packed")]
+            yield batch.append_column("text", pa.array(texts, pa.binary()).cast(pa.string()))
 
 
 def _anchors(batches):
@@ -78,12 +99,12 @@ def _anchors(batches):
         for batch in slices(whole, "text"):
             hashes, row, pos = _hashed(batch, ANCHOR)
             cover = np.isin(pos % PERIOD, COVER)
-            yield _rows(hashes[cover], batch.column("doc_id").to_numpy()[row[cover]], pos[cover], True)
+            # anchors only choose windows, so 48 bits of their hashes will do
+            yield _rows(hashes[cover] >> np.uint64(16), batch.column("doc_id").to_numpy()[row[cover]], pos[cover], True)
 
 
 def _windows(batches):
-    for whole in batches:
-        whole = whole.filter(whole.column("starts").is_valid())
+    for whole in _unpacked(b.filter(b.column("starts").is_valid()) for b in batches):
         for batch in slices(whole, "text"):
             hashes, row, pos = _hashed(batch, WINDOW)
             first = np.searchsorted(row, np.arange(batch.num_rows + 1))
@@ -99,7 +120,7 @@ def _windows(batches):
 
 
 def _kept(batches):
-    for whole in batches:
+    for whole in _unpacked(batches):
         for batch in slices(whole, "text"):
             out = []
             for text, starts, runs in zip(batch.column("text"), batch.column("starts"),
@@ -140,17 +161,17 @@ def remove_repeated(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
     anchors = known.mapInArrow(_anchors, _ROWS).withColumn("low", F.min("doc_id").over(same)) \
         .withColumn("high", F.max("doc_id").over(same)).where("salt != 0 or low < high")
     # the texts are dealt out by id once, for both joins
-    dealt = known.repartition("doc_id")
+    dealt = known.mapInArrow(_packed, "doc_id long, packed binary").repartition("doc_id")
     windows = dealt.join(_by_document(anchors), "doc_id", "left").mapInArrow(_windows, _ROWS) \
         .withColumn("low", F.min("doc_id").over(same)).where("salt != 0 or low < doc_id")
     schema = "doc_id long, n_words long, n_removed long, kept string"
     nothing = F.lit(None).cast("array<int>")
     return dealt.join(_by_document(windows), "doc_id", "left").mapInArrow(_kept, schema).union(
-        own.where("doc_id is null").withColumns({"starts": nothing, "runs": nothing})
+        own.where("doc_id is null").mapInArrow(_packed, "doc_id long, packed binary").withColumns({"starts": nothing, "runs": nothing})
         .mapInArrow(_kept, schema))
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """Words and removed words of every document, and a digest of the rest."""
-    kept = remove_repeated(spark.read.parquet(f"{root}/documents.parquet"))
+    kept = remove_repeated(read_texts(spark, root))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tractlens.llm import read_texts
+
 #: What the patterns find, by kind, and the length from which a find counts.
 #: The length of an assignment is that of the assigned value.
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
@@ -145,7 +147,7 @@ def _of_kind(kind: str) -> Column:
 def scan_documents(spark: SparkSession, root: str) -> DataFrame:
     """Secrets of every document: counts by kind, all spans, and a digest of
     those that the patterns find."""
-    documents = spark.read.parquet(f"{root}/documents.parquet")
+    documents = read_texts(spark, root)
     found = documents.select("doc_id", secret_spans("text", learn_ratios(documents)).alias("s"))
     count = {k: F.size(_of_kind(k)).cast("long").alias(f"n_{k}")
              for k in KINDS}

@@ -22,13 +22,15 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tractlens.llm import read_texts
+
 MARK = "▁"
 NONE = np.iinfo(np.int64).max
 #: Distinct words whose ids a Python worker keeps between batches.
-KEPT_WORDS = 800_000
+KEPT_WORDS = 300_000
 SLOT_BITS = 20
 #: Characters that are encoded together.
-CHUNK = 2_000_000
+CHUNK = 1_000_000
 
 
 class _Numbered(dict):
@@ -273,7 +275,7 @@ def encode_documents(spark: SparkSession, root: str, model_file: str | None = No
                              _sha256(own.model.decode(ids.tolist()).encode())))
         return pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
 
-    documents = spark.read.parquet(f"{root}/documents.parquet")
+    documents = read_texts(spark, root)
     return documents.select("doc_id", digests("text").alias("d")).select("doc_id", "d.*")
 
 

@@ -145,7 +145,7 @@ def shingle_sets(words: np.ndarray, first: np.ndarray,
     return hashes[new], np.searchsorted(owners[new], np.arange(len(first)))
 
 
-def slices(batch: pa.RecordBatch, column: str, size: int = 8 * PIECE):
+def slices(batch: pa.RecordBatch, column: str, size: int = 2 * PIECE):
     """Cut a batch into runs of rows whose texts take about ``size`` bytes."""
     _, bounds = text_bytes(batch.column(column))
     at = 0
