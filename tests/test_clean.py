@@ -58,3 +58,9 @@ def test_shortest_decimal_text(spark):
     assert got == ["-88", "-88.363832", "0.0001", "15000000", "34.52701", "0", "-0.00001",
                    "123456789.125"]
     assert [float(g) for g in got] == vals
+
+
+def test_normalize_names_never_repeats_a_produced_name():
+    names = normalize_names(["Facility ID", "facility_id", "facility_id_1", " 2nd %", "%%"])
+    assert names == ["facility_id", "facility_id_1", "facility_id_1_1", "c_2nd", "col"]
+    assert normalize_names(names) == names

@@ -1,3 +1,4 @@
+import pytest
 import math
 import random
 
@@ -103,7 +104,7 @@ def test_pairs_within_and_true_nearest_equal_brute_force(spark):
     pts = t.filter(F.col("lon").isNotNull()).select(F.col("ccn"), F.col("lon").alias("_tlon"),
                                                     F.col("lat").alias("_tlat"))
     uu = u.select(F.col("id").alias("_uid"), F.col("lon").alias("_ulon"), F.col("lat").alias("_ulat"))
-    got = {(p._uid, p.ccn) for p in pairs_within(uu, pts, r, 0.3).collect()}
+    got = {(p._uid, p.ccn) for p in pairs_within(uu, pts, r).collect()}
     want = set()
     for uid, x, y in units:
         for ccn, tx, ty in real:
@@ -122,3 +123,19 @@ def test_pairs_within_and_true_nearest_equal_brute_force(spark):
         d = {c: vincenty(y, x, ty, tx) for c, tx, ty in real}
         best = min(d.values())
         assert d[true[uid]] <= best + 2
+
+
+@pytest.mark.parametrize("targets", [
+    [("a", -90.0, 33.0)], [("a", -90.0, 33.0), ("b", -90.00001, 33.0)],
+    [("a", -90.0, 33.0), ("b", -80.0, 40.0), ("c", 20.0, -10.0)]])
+def test_far_units_find_their_nearest_target(spark, targets):
+    units = [("x", -90.5, 33.0), ("y", -80.0, 33.0), ("z", -30.0, 50.0), ("none", None, 1.0),
+             ("nan", float("nan"), 1.0)]
+    u = spark.createDataFrame(units, "u string, lon double, lat double")
+    t = spark.createDataFrame(targets, "t string, tlon double, tlat double")
+    planar = nearest_planar(u, t, "u", "lon", "lat", "t", "tlon", "tlat")
+    want = {i: min(((x - a) ** 2 + (y - b) ** 2, n) for n, a, b in targets)[1]
+            for i, x, y in units[:3]}
+    assert {r["u"]: r["_tid"] for r in planar.collect()} == want
+    true = nearest_ellipsoidal(u, planar, t, "u", "lon", "lat", "t", "tlon", "tlat").collect()
+    assert {r["u"] for r in true} == {"x", "y", "z"}

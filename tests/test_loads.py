@@ -40,7 +40,7 @@ def test_measure_load_rules(spark):
     assert len(fact) == 2
     d = fact[("DIABETES", 2020)]
     assert (d.release, d.data_value, d.low_ci, d.total_population) == (2021, 13.0, None, 90)
-    c = fact[("CHECKUP", 2023)]
+    c = fact[("CHECKUP", 2021)]
     assert c.data_value == 70.5 and c.release == 2023
 
 

@@ -8,6 +8,7 @@ a pattern check and never raises on bad text.
 
 from __future__ import annotations
 
+import itertools
 import re
 
 from pyspark.sql import Column, DataFrame
@@ -116,33 +117,17 @@ def shortest_decimal_text(x: Column) -> Column:
     return F.when(x.isNotNull() & ~F.isnan(x), trimmed)
 
 
-def normalize_name(name: str) -> str:
-    """Lower snake-case form of one header name (Unicode-aware)."""
-    s = name.strip().lower()
-    s = re.sub(r"[^\w]+", "_", s)
-    s = re.sub(r"_+", "_", s).strip("_")
-    if not s:
-        s = "col"
-    if not (s[0].isalpha() or s[0] == "_"):
-        s = "c_" + s
-    return s
-
-
 def normalize_names(names: list[str]) -> list[str]:
-    """Normalize a header; repeated results get '_1', '_2', ... in order."""
-    seen: dict[str, int] = {}
-    out = []
+    """Lower snake-case names for a header, each used once.
+
+    A name is its words, that is its runs of letters and digits. Where an
+    earlier column has the same name, the first free number is added. A
+    header that is already so stays as it is.
+    """
+    used: dict[str, None] = {}
     for raw in names:
-        base = normalize_name(raw)
-        if base in seen:
-            seen[base] += 1
-            out.append(f"{base}_{seen[base]}")
-        else:
-            seen[base] = 0
-            out.append(base)
-    return out
-
-
-def normalize_columns(df: DataFrame) -> DataFrame:
-    """Rename every top-level column of ``df`` to its normalized name."""
-    return df.toDF(*normalize_names(df.columns))
+        name = "_".join(re.findall(r"[^\W_]+", raw.lower())) or "col"
+        name = name if name[0].isalpha() else f"c_{name}"
+        numbered = (f"{name}_{n}" for n in itertools.count(1))
+        used[name if name not in used else next(x for x in numbered if x not in used)] = None
+    return list(used)

@@ -14,8 +14,9 @@ from tractlens.functions.geo import METERS_PER_MILE
 from tractlens.functions.stats import normal_upper_tail
 from tractlens.operators import rank as R
 from tractlens.operators.rates import attach_totals, count_if, share, weighted_mean
-from tractlens.operators.spatial import (nearest_ellipsoidal, pairs_within, radius_cell_deg)
+from tractlens.operators.spatial import nearest_ellipsoidal, pairs_within
 from tractlens.plans import constants as K
+from tractlens.plans import loads as L
 from tractlens.plans.model import StudyModel
 from tractlens.plans.products import (birthing_targets, latest_year_rows, tract_units)
 from tractlens.plans.study import study_query
@@ -37,11 +38,11 @@ def _diabetes_with_geo(m: StudyModel) -> DataFrame:
 
 def _latest_wide(m: StudyModel, measures: tuple[str, ...], names: tuple[str, ...] | None = None,
                  fn=F.max) -> DataFrame:
-    """One row per tract with one column per measure (latest year)."""
+    """One row per tract with any row in the latest year, and one column per
+    measure."""
     names = names or tuple(x.lower() for x in measures)
     mid, v = F.col("measure_id"), F.col("data_value")
-    rows = latest_year_rows(m.measures).filter(mid.isin(*measures))
-    return rows.groupBy("tract_fips").agg(
+    return latest_year_rows(m.measures).groupBy("tract_fips").agg(
         *[fn(F.when(mid == x, v)).alias(n) for x, n in zip(measures, names)])
 
 
@@ -429,7 +430,7 @@ def hospitals_within_radius(m: StudyModel, radius_miles: float = 30.0) -> DataFr
     """Hospitals and birthing-friendly hospitals within a radius of every tract."""
     r = radius_miles * METERS_PER_MILE
     units = _units(m)
-    pairs = pairs_within(units, _covered_points(m), r, radius_cell_deg(r))
+    pairs = pairs_within(units, _covered_points(m), r)
     counts = pairs.groupBy("_uid").agg(F.sum("_n_h").alias("n_h"), F.sum("_n_b").alias("n_b"))
     return units.join(counts, "_uid", "left").select(
         F.col("_uid").alias("tract_fips"),
@@ -443,7 +444,7 @@ def within_30_miles_coverage(m: StudyModel, radius_miles: float = K.CARE_DESERT_
     birthing-friendly hospital (ellipsoidal distance, inclusive)."""
     r = radius_miles * METERS_PER_MILE
     pts = _covered_points(m).filter(F.col("_n_b") > 0)
-    covered = pairs_within(_units(m), pts, r, radius_cell_deg(r)).select(
+    covered = pairs_within(_units(m), pts, r).select(
         F.col("_uid").alias("tract_fips")).distinct().withColumn("_cov", F.lit(True))
     rows = m.geography.select("tract_fips", "region", "total_population").join(
         covered, "tract_fips", "left")
@@ -679,3 +680,78 @@ def recursive_unit_ancestry(m: StudyModel) -> DataFrame:
         frontier = nxt
     return found.groupBy("unit_level", "unit", "ancestor_level", "ancestor").agg(
         F.min("depth").cast("int").alias("depth"))
+
+
+# ---------------------------------------------------------------- revisions and pooled rates
+
+@study_query
+def county_access_index(m: StudyModel, radius_miles: float = K.CARE_DESERT_MILES) -> DataFrame:
+    """Per county, the population-weighted distance to the nearest birthing
+    hospital and the share of women of reproductive age within the radius of
+    any."""
+    birthing = _covered_points(m).filter(F.col("_n_b") > 0)
+    covered = pairs_within(_units(m), birthing, radius_miles * METERS_PER_MILE).select(
+        F.col("_uid").alias("tract_fips")).distinct().withColumn("_near", F.lit(True))
+    rows = (m.geography.select("tract_fips", "county_fips", "total_population")
+            .join(m.drive_time.select("tract_fips", "distance_miles"), "tract_fips", "left")
+            .join(m.acs_headline.select("tract_fips", F.col("women_reproductive_age").alias("_women")),
+                  "tract_fips", "left")
+            .join(covered, "tract_fips", "left"))
+    known = F.when(F.col("distance_miles").isNotNull(), F.col("total_population"))
+    women, near = (F.coalesce(F.sum(x), F.lit(0.0)).cast("double") for x in (
+        F.col("_women"), F.when(F.col("_near"), F.col("_women"))))
+    sums = rows.groupBy("county_fips").agg(
+        F.count(F.lit(1)).alias("tracts"), F.sum(known * F.col("distance_miles")).alias("_miles"),
+        F.sum(known).alias("_people"), women.alias("women_15_44"), near.alias("women_within_30_miles"))
+    return sums.select(
+        "county_fips", "tracts",
+        F.when(F.col("_people") != 0, F.col("_miles") / F.col("_people")).alias("avg_distance_miles"),
+        "women_15_44", "women_within_30_miles",
+        F.when(F.col("women_15_44") != 0, 100 * F.col("women_within_30_miles") / F.col("women_15_44"))
+        .alias("pct_women_within_30_miles"))
+
+
+@study_query
+def measure_release_drift(m: StudyModel) -> DataFrame:
+    """Per measure and year, how much a tract's value changes from one
+    release to the next one that has it."""
+    keys = ["locationid", "measureid", "_year"]
+    values = L.measure_rows_counted(m.measure_rows).groupBy(*keys, "_release").agg(
+        F.min(F.struct("line_no", "_value"))["_value"].alias("after"))
+    # a tract, measure and year has one row per release here
+    before = F.lag("after").over(Window.partitionBy(*keys).orderBy("_release"))
+    pairs = values.withColumn("before", before).filter(F.col("before").isNotNull())
+    change = F.abs(F.col("after") - F.col("before"))
+    return pairs.groupBy(F.col("measureid").alias("measure_id"), F.col("_year").alias("year")).agg(
+        F.count(F.lit(1)).alias("n_pairs"), count_if(F.col("before") != F.col("after")).alias("n_revised"),
+        F.avg("before").alias("mean_before"), F.avg("after").alias("mean_after"),
+        F.avg(change).alias("mean_abs_change"), F.max(change).alias("max_abs_change"))
+
+
+@study_query
+def county_infant_mortality_5yr(m: StudyModel, years: int = 5, least_deaths: int = 5) -> DataFrame:
+    """Infant mortality per county and state over the last years together;
+    the rate is left out where deaths are few."""
+    latest = m.infant.agg(F.max("year").alias("_latest"))
+    rows = m.infant.join(latest, F.col("year") > F.col("_latest") - years).filter(
+        F.col("live_births").isNotNull() & F.col("infant_deaths").isNotNull())
+    births, deaths = F.col("live_births"), F.col("infant_deaths")
+    return rows.groupBy("county_fips").agg(
+        F.count(F.lit(1)).cast("int").alias("years_counted"), F.sum(births).alias("live_births"),
+        F.sum(deaths).alias("infant_deaths")).withColumn(
+        "imr_per_1000", F.when((deaths >= least_deaths) & (births != 0), 1000 * deaths / births))
+
+
+@study_query
+def tract_change_beyond_limits(m: StudyModel) -> DataFrame:
+    """Per region and measure, tracts whose value changed by more than the
+    confidence limits of their first and last year explain."""
+    rows = m.measures.filter(F.col("low_ci").isNotNull() & F.col("high_ci").isNotNull())
+    limits = F.struct("year", "low_ci", "high_ci")
+    ends = rows.groupBy("tract_fips", "measure_id").agg(
+        F.min(limits).alias("first"), F.max(limits).alias("last")).filter("first.year < last.year")
+    risen, fallen = F.expr("last.low_ci > first.high_ci"), F.expr("last.high_ci < first.low_ci")
+    return ends.join(m.geography.select("tract_fips", "region"), "tract_fips").groupBy(
+        "region", "measure_id").agg(
+        F.count(F.lit(1)).alias("tracts"), count_if(risen).alias("risen"),
+        count_if(~risen & fallen).alias("fallen"), count_if(~risen & ~fallen).alias("unclear"))

@@ -104,12 +104,13 @@ def classify_measure_rows(health_measures: DataFrame, tracts: DataFrame) -> Data
     """Every feed row with its typed fields and ``reason`` (null when the
     row counts, else the first failed rule)."""
     known = tracts.select(F.col("tract_fips").alias("_known"))
-    year = F.coalesce(F.col("year"), F.col("release"))
+    # a release holds the data of two years before it
+    year = F.when(F.col("year").isNull(), parse_integer("release") - 2).otherwise(parse_integer("year"))
     typed = health_measures.select(
         "release", "line_no", "locationid", "measureid", "data_value",
         "measure", "short_question_text", "category",
         parse_number("data_value").alias("_value"),
-        parse_integer(year).alias("_year"),
+        year.alias("_year"),
         parse_number("low_confidence_limit").alias("_low"),
         parse_number("high_confidence_limit").alias("_high"),
         parse_number("totalpopulation").cast("bigint").alias("_pop"),
@@ -423,7 +424,7 @@ def build_infant_mortality(infant_mortality: DataFrame) -> DataFrame:
         parse_integer("neonatal_deaths", "bigint").alias("neonatal_deaths"),
         parse_integer("postneonatal_deaths", "bigint").alias("postneonatal_deaths"))
     rows = rows.filter(F.col("year").isNotNull())
-    best = first_per_key(rows, ["county_fips", "year"], ["live_births"], descending=True,
+    best = first_per_key(rows, ["county_fips", "year"], ["live_births", "infant_deaths"], descending=True,
                          keep=["live_births", "infant_deaths", "imr_per_1000", "neonatal_deaths",
                                "postneonatal_deaths"])
     return best.select("county_fips", "year", "live_births", "infant_deaths", "imr_per_1000",

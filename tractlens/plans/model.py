@@ -94,14 +94,11 @@ class StudyModel:
 
     @cached_property
     def hospitals_typed(self) -> DataFrame:
-        stored = self._stored("load_hospitals")
-        if stored is not None:
-            return stored
         return L.build_hospitals(self.raw("hospitals"), self.raw("county_shapes"))
 
     @cached_property
     def hospitals(self) -> DataFrame:
-        return L.hospitals_dimension(self.hospitals_typed)
+        return self._get("load_hospitals", lambda: L.hospitals_dimension(self.hospitals_typed))
 
     @cached_property
     def quality(self) -> DataFrame:

@@ -23,8 +23,7 @@ def melt_estimate_margin(wide: DataFrame, id_cols: Sequence[str], labels: DataFr
     The melt is a per-row ``inline`` of an array of structs (no shuffle).
     Cells absent from the wide row (estimate and margin both null) produce
     no row; a null estimate with a margin is kept. ``labels`` (variable,
-    label) is joined by broadcast: it has one row per wide column, a bound
-    known from the schema.
+    label) is joined.
     """
     cols = set(wide.columns)
     pairs = []
@@ -36,7 +35,7 @@ def melt_estimate_margin(wide: DataFrame, id_cols: Sequence[str], labels: DataFr
     long = wide.select(*id_cols, F.inline(F.array(*pairs))) \
         .filter(F.col("estimate").isNotNull() | F.col("moe").isNotNull())
     if labels is not None:
-        long = long.join(F.broadcast(labels.select("variable", "label")), "variable", "left")
+        long = long.join(labels.select("variable", "label"), "variable", "left")
     else:
         long = long.withColumn("label", F.lit(None).cast("string"))
     return long.select(*id_cols, "variable", "label", "estimate", "moe")

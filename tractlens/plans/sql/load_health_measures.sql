@@ -2,8 +2,9 @@
 WITH typed AS (
     SELECT locationid AS tract_fips,
            measureid AS measure_id,
-           CASE WHEN regexp_full_match(trim(coalesce("year", release)), '[+-]?[0-9]+')
-                THEN TRY_CAST(trim(coalesce("year", release)) AS INTEGER) END AS "year",
+           CASE WHEN "year" IS NULL THEN TRY_CAST(release AS INTEGER) - 2
+                WHEN regexp_full_match(trim("year"), '[+-]?[0-9]+')
+                THEN TRY_CAST(trim("year") AS INTEGER) END AS "year",
            CASE WHEN regexp_full_match(trim(data_value), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
                 THEN TRY_CAST(trim(data_value) AS DOUBLE) END AS data_value,
            CASE WHEN regexp_full_match(trim(low_confidence_limit), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
