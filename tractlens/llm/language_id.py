@@ -45,7 +45,8 @@ def learn_dictionaries(labelled: DataFrame, text: str = "text", lang: str = "lan
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
     counts = rows.groupBy("lang").count()
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
-    drawn = (rows.join(counts, "lang").where(draw * F.col("count") < 4 * texts)
+    # the counts have one row per language; texts must not move to meet them
+    drawn = (rows.join(F.broadcast(counts), "lang").where(draw * F.col("count") < 4 * texts)
              .select("lang", F.substring("text", 1, SAMPLE_CHARS).alias("text"),
                      F.xxhash64("text").alias("h")).distinct())
     first = Window.partitionBy("lang").orderBy("h", "text")
