@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tractlens.llm import read_texts
-from tractlens.llm.words import sequence_hashes, slices, text_bytes, word_hashes
+from tractlens.llm.words import PIECE, sequence_hashes, slices, text_bytes, word_hashes
 
 WINDOW = 13
 PERIOD, COVER = 7, (0, 1, 3)
@@ -85,18 +85,16 @@ def _packed(batches):
 
 
 def _unpacked(batches):
-    """The texts again, a few rows at a time."""
+    """The texts again."""
     unpack = zstandard.ZstdDecompressor()
-    for whole in batches:
-        for at in range(0, whole.num_rows, 200):
-            batch = whole.slice(at, 200)
-            texts = [unpack.decompress(t.as_py()) for t in batch.column("packed")]
-            yield batch.append_column("text", pa.array(texts, pa.binary()).cast(pa.string()))
+    for batch in batches:
+        texts = [unpack.decompress(t.as_py()) for t in batch.column("packed")]
+        yield batch.append_column("text", pa.array(texts, pa.binary()).cast(pa.string()))
 
 
 def _anchors(batches):
     for whole in batches:
-        for batch in slices(whole, "text"):
+        for batch in slices(whole, "text", 4 * PIECE):
             hashes, row, pos = _hashed(batch, ANCHOR)
             cover = np.isin(pos % PERIOD, COVER)
             # anchors only choose windows, so 48 bits of their hashes will do
@@ -105,7 +103,7 @@ def _anchors(batches):
 
 def _windows(batches):
     for whole in _unpacked(b.filter(b.column("starts").is_valid()) for b in batches):
-        for batch in slices(whole, "text"):
+        for batch in slices(whole, "text", 4 * PIECE):
             hashes, row, pos = _hashed(batch, WINDOW)
             first = np.searchsorted(row, np.arange(batch.num_rows + 1))
             near = np.zeros(len(hashes) + 1, np.int64)
