@@ -7,7 +7,9 @@ share the longest prefix that exists there, so the depth of the comparison
 follows the density of the region: among many similar classes neighbours share
 long prefixes, elsewhere short ones. Neighbours are candidates, and full
 shingle sets decide. An order yields a few pairs per class, however large a
-group of near copies is.
+group of near copies is. The search runs twice: the first time every class is
+compared with its likeliest neighbour only, which joins most copies; the second
+time only neighbours that are still apart are compared.
 """
 
 from __future__ import annotations
@@ -28,6 +30,9 @@ ORDERS, DEPTH = 24, 12
 #: 0.8, one order misses half at this depth, and all orders one in 10 million.
 LEAST_PREFIX = 3
 HASHES = 128
+#: Standard deviations by which two signatures may fall short of the wanted
+#: similarity. At five, one pair in 3 million at the very limit is missed.
+TOLERANCE = 5
 #: Rows of an order after each row that are its neighbours.
 REACH = 4
 
@@ -82,10 +87,25 @@ def sketches(documents: DataFrame, words: int) -> DataFrame:
         sketch, "doc_id long, n_shingles long, k1 long, k2 long, signature binary")
 
 
-def candidates(classes: DataFrame) -> DataFrame:
-    """Pairs ``a < b`` of neighbours in any order, for ``doc_id, signature``.
+def _two_bits(rows: np.ndarray) -> np.ndarray:
+    """The last two bits of each value of the signatures, packed."""
+    bits = np.stack((rows & 1, rows >> 1 & 1), axis=2).astype(np.uint8)
+    return np.packbits(bits.reshape(len(rows), -1), axis=1)
 
-    Orders are cut into ranges that sort in parallel. A pair that a cut parts
+
+def _least_equal(similarity: float) -> float:
+    """Values of two packed signatures that agree at least; of different
+    values, one in four agrees by chance."""
+    p = similarity + (1 - similarity) / 4
+    return HASHES * p - TOLERANCE * (HASHES * p * (1 - p)) ** 0.5
+
+
+def candidates(classes: DataFrame, similarity: float, reach: int = REACH) -> DataFrame:
+    """Neighbours ``a < b`` in any order that are of different components, and
+    the number of ``orders`` that show them, for ``doc_id, component, signature``.
+
+    Neighbours whose whole signatures speak against the ``similarity`` are
+    left out. Rows carry two bits of each value for that. Orders are cut into ranges that sort in parallel. A pair that a cut parts
     in one order meets in the others.
     """
     def keys(batches):
@@ -93,32 +113,44 @@ def candidates(classes: DataFrame) -> DataFrame:
             if batch.num_rows:
                 rows = np.frombuffer(b"".join(batch.column("signature").to_pylist()), ">u4") \
                     .reshape(-1, HASHES)
+                packed = _binary(_two_bits(rows))
                 for order, parts in enumerate(_PARTS):
-                    key = np.concatenate((np.full((len(rows), 1), order, ">u4"), rows[:, parts]), axis=1)
-                    yield pa.RecordBatch.from_arrays([batch.column("doc_id"), _binary(key)],
-                                                     ["doc_id", "key"])
+                    key = np.concatenate((np.full((len(rows), 1), order), rows[:, parts]), axis=1)
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column("doc_id"), batch.column("component"),
+                         _binary(key.astype(">u2")), packed], ["doc_id", "component", "key", "packed"])
 
     def neighbours(batches):
-        last_id, last_key = np.zeros(0, np.int64), np.zeros((0, DEPTH + 1), ">u4")
+        last_id, last_key = np.zeros((0, 2), np.int64), np.zeros((0, DEPTH + 1), ">u2")
+        last_packed = np.zeros((0, HASHES // 32), np.uint64)
         for batch in batches:
             if batch.num_rows:
-                rows = np.frombuffer(b"".join(batch.column("key").to_pylist()), ">u4")
+                rows = np.frombuffer(b"".join(batch.column("key").to_pylist()), ">u2")
                 key = np.concatenate((last_key, rows.reshape(-1, DEPTH + 1)))
-                ids = np.concatenate((last_id, batch.column("doc_id").to_numpy()))
-                for step in range(1, min(REACH, len(ids) - 1) + 1):
+                ids = np.concatenate((last_id, np.stack(
+                    [batch.column(c).to_numpy() for c in ("doc_id", "component")], axis=1)))
+                packed = np.frombuffer(b"".join(batch.column("packed").to_pylist()), np.uint64)
+                packed = np.concatenate((last_packed, packed.reshape(-1, HASHES // 32)))
+                for step in range(1, min(reach, len(ids) - 1) + 1):
                     shared = np.cumprod(key[step:] == key[:-step], axis=1).sum(axis=1) - 1
+                    apart = ids[step:, 1] != ids[:-step, 1]
                     # pairs of rows of the last batch have been seen
-                    near = np.flatnonzero(shared >= LEAST_PREFIX)
+                    near = np.flatnonzero((shared >= LEAST_PREFIX) & apart)
                     near = near[near + step >= len(last_id)]
-                    pair = np.sort(np.stack((ids[near], ids[near + step])), axis=0)
+                    differ = packed[near] ^ packed[near + step]
+                    differ = (differ | differ >> np.uint64(1)) & np.uint64(0x5555555555555555)
+                    near = near[HASHES - np.bitwise_count(differ).sum(axis=1, dtype=int) >= least]
+                    pair = np.sort(np.stack((ids[near, 0], ids[near + step, 0])), axis=0)
                     yield pa.RecordBatch.from_arrays([pa.array(pair[0]), pa.array(pair[1])],
                                                      ["a", "b"])
-                last_id, last_key = ids[-REACH:], key[-REACH:]
+                last_id, last_key, last_packed = ids[-reach:], key[-reach:], packed[-reach:]
 
+    least = _least_equal(similarity)
     ranges = int(classes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (classes.mapInArrow(keys, "doc_id long, key binary")
+    ordered = (classes.mapInArrow(keys, "doc_id long, component long, key binary, packed binary")
                .repartitionByRange(ranges, "key", "doc_id").sortWithinPartitions("key", "doc_id"))
-    return ordered.mapInArrow(neighbours, "a long, b long").where("a < b").distinct()
+    return ordered.mapInArrow(neighbours, "a long, b long").where("a < b").groupBy("a", "b").agg(
+        F.count("*").alias("orders"))
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -160,8 +192,6 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
     sketched = sketches(own, words).checkpoint()
     classes = sketched.where("k1 is not null and doc_id is not null").groupBy("k1", "k2").agg(
         F.min("doc_id").alias("class"), F.min("signature").alias("signature")).checkpoint()
-    pairs = candidates(classes.select(F.col("class").alias("doc_id"), "signature")).checkpoint()
-
     def shingles(batches):
         for whole in batches:
             for batch in slices(whole, "text"):
@@ -172,20 +202,22 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
                          pa.large_binary(), len(first) - 1,
                          [None, pa.py_buffer(first * 8), pa.py_buffer(sets)]).cast(pa.binary())],
                     ["doc_id", "n", "shingles"])
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = own.join(wanted, "doc_id").mapInArrow(
-        shingles, "doc_id long, n long, shingles binary").checkpoint()
-
-    # first each document's link with its smallest neighbour; then only pairs
-    # that these links leave in different components
-    first = confirmed(pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"), sets, similarity)
-    links = first.checkpoint()
+
+    def linked(pairs):
+        pairs = pairs.select("a", "b").checkpoint()
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+        sets = own.join(wanted, "doc_id").mapInArrow(
+            shingles, "doc_id long, n long, shingles binary").checkpoint()
+        return confirmed(pairs, sets, similarity).checkpoint()
+
+    alone = classes.select(F.col("class").alias("doc_id"), F.col("class").alias("component"), "signature")
+    links = linked(candidates(alone, similarity, reach=1).groupBy("b").agg(
+        F.max(F.struct("orders", -F.col("a"))).alias("best")).select((-F.col("best.col2")).alias("a"), "b"))
     joined = components(links)
-    a = joined.select(F.col("node").alias("a"), F.col("component").alias("ca"))
-    b = joined.select(F.col("node").alias("b"), F.col("component").alias("cb"))
-    apart = pairs.join(a, "a", "left").join(b, "b", "left").where(
-        F.coalesce("ca", "a") != F.coalesce("cb", "b")).select("a", "b")
-    final = components(links.union(confirmed(apart, sets, similarity)))
+    grouped = alone.drop("component").join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    final = components(links.union(linked(candidates(
+        grouped.select("doc_id", F.coalesce("component", "doc_id").alias("component"), "signature"),
+        similarity))))
     groups = classes.join(final, F.col("class") == F.col("node"), "left").select(
         "k1", "k2", F.coalesce("component", "class").alias("component"))
     return sketched.drop("signature").join(groups, ["k1", "k2"], "left").select(
