@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from tractlens.session import shared_dir
 
+#: Links that one task works on. A round shuffles several times, and as many
+#: tasks as for whole texts would write more file heads than links.
+LINKS_PER_TASK = 500_000
+
 
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node that it is linked with
@@ -21,17 +25,19 @@ def components(links: DataFrame) -> DataFrame:
     shared_dir(links.sparkSession)
     ends = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     ends, before = ends.distinct().checkpoint(), None
+    tasks = 1 + ends.count() // LINKS_PER_TASK
+    ends = ends.coalesce(tasks)
     while True:
         both = ends.union(ends.select("b", "a")).toDF("a", "b")
         least = both.groupBy("a").agg(F.min("b").alias("m")).select(
             "a", F.least("a", "m").alias("m"))
         large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        large = large.distinct()
+        large = large.coalesce(tasks).distinct().coalesce(tasks)
         least = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(least, "a")
+        small = large.join(least, "a").coalesce(tasks)
         ends = small.select(F.explode(F.array(F.struct("a", F.col("m").alias("b")),
                                               F.struct(F.col("b").alias("a"), F.col("m").alias("b")))))\
-            .select("col.*").where("a != b").distinct().checkpoint()
+            .select("col.*").where("a != b").distinct().coalesce(tasks).checkpoint()
         now = ends.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:
             break
