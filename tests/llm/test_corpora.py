@@ -49,6 +49,19 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates(_documents(spark, texts).limit(0)).count() == 0
 
 
+def test_near_duplicates_in_a_crowd_of_one_template(spark):
+    """All texts agree in 0.833, and only each text and its copy in 0.859."""
+    words, texts = [f"w{i}" for i in range(200)], []
+    for i in range(1500):
+        for copy in (0, 1):
+            text = list(words)
+            for slot in range(6):
+                text[10 + 30 * slot] = f"s{slot}n{i}" + "c" * (copy and slot > 0)
+            texts.append(" ".join(text))
+    rows = near_duplicates(_documents(spark, texts), words=3, similarity=0.85).collect()
+    assert {r["doc_id"]: r["component_id"] for r in rows} == {i: i - i % 2 for i in range(len(texts))}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 60)] + [(100, 101), (7, 7)], "a long, b long")
     assert {tuple(r) for r in components(links).collect()} == {

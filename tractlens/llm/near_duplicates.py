@@ -6,10 +6,13 @@ different parts of it; each is a tree of a forest, laid out flat. Neighbours in
 share the longest prefix that exists there, so the depth of the comparison
 follows the density of the region: among many similar classes neighbours share
 long prefixes, elsewhere short ones. Neighbours are candidates, and full
-shingle sets decide. An order yields a few pairs per class, however large a
-group of near copies is. The search runs twice: the first time every class is
+shingle sets decide. The search runs twice: the first time every class is
 compared with its likeliest neighbour only, which joins most copies; the second
 time only neighbours that are still apart are compared.
+
+Where more classes share a prefix than an order compares, as many documents of one
+template do, classes between two near copies can hide them from each other. All
+classes of such a crowd that are still apart are compared by their full sets.
 """
 
 from __future__ import annotations
@@ -33,8 +36,11 @@ HASHES = 128
 #: Standard deviations by which two signatures may fall short of the wanted
 #: similarity. At five, one pair in 3 million at the very limit is missed.
 TOLERANCE = 5
-#: Rows of an order after each row that are its neighbours.
+#: Rows of an order after each row that are its neighbours. Longer runs of rows
+#: with a common prefix are compared as crowds.
 REACH = 4
+#: Shingles that each side of a comparison within a crowd holds at a time.
+BLOCK = 1_000_000
 
 _MULTIPLY = mix(np.arange(1, HASHES + 1, dtype=np.uint64)) | np.uint64(1)
 _ADD = mix(np.arange(1001, HASHES + 1001, dtype=np.uint64))
@@ -105,8 +111,10 @@ def candidates(classes: DataFrame, similarity: float, reach: int = REACH) -> Dat
     the number of ``orders`` that show them, for ``doc_id, component, signature``.
 
     Neighbours whose whole signatures speak against the ``similarity`` are
-    left out. Rows carry two bits of each value for that. Orders are cut into ranges that sort in parallel. A pair that a cut parts
-    in one order meets in the others.
+    left out. Rows carry two bits of each value for that. Rows with a ``run``
+    and no ``b`` name the members ``a`` of each run of rows with a common
+    prefix that is too long for all its pairs to be neighbours. Orders are cut
+    into ranges that sort in parallel; a run that a cut may part is named too.
     """
     def keys(batches):
         for batch in batches:
@@ -120,9 +128,14 @@ def candidates(classes: DataFrame, similarity: float, reach: int = REACH) -> Dat
                         [batch.column("doc_id"), batch.column("component"),
                          _binary(key.astype(">u2")), packed], ["doc_id", "component", "key", "packed"])
 
+    def members(ids, runs, chosen):
+        return pa.RecordBatch.from_arrays(
+            [pa.array(ids[chosen, 0]), pa.nulls(int(chosen.sum()), pa.int64()), pa.array(runs[chosen])],
+            ["a", "b", "run"])
+
     def neighbours(batches):
         last_id, last_key = np.zeros((0, 2), np.int64), np.zeros((0, DEPTH + 1), ">u2")
-        last_packed = np.zeros((0, HASHES // 32), np.uint64)
+        last_packed, keep = np.zeros((0, HASHES // 32), np.uint64), reach + 1
         for batch in batches:
             if batch.num_rows:
                 rows = np.frombuffer(b"".join(batch.column("key").to_pylist()), ">u2")
@@ -141,16 +154,92 @@ def candidates(classes: DataFrame, similarity: float, reach: int = REACH) -> Dat
                     differ = (differ | differ >> np.uint64(1)) & np.uint64(0x5555555555555555)
                     near = near[HASHES - np.bitwise_count(differ).sum(axis=1, dtype=int) >= least]
                     pair = np.sort(np.stack((ids[near, 0], ids[near + step, 0])), axis=0)
-                    yield pa.RecordBatch.from_arrays([pa.array(pair[0]), pa.array(pair[1])],
-                                                     ["a", "b"])
-                last_id, last_key, last_packed = ids[-reach:], key[-reach:], packed[-reach:]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(pair[0]), pa.array(pair[1]), pa.nulls(len(near), pa.int64())],
+                        ["a", "b", "run"])
+                runs = _runs(key)
+                long = np.zeros(len(ids), bool)
+                beyond = runs[keep:] == runs[:-keep]
+                for step in range(keep + 1 if len(beyond) else 0):
+                    long[step:step + len(beyond)] |= beyond
+                if not len(last_id):
+                    long[:keep] |= runs[:keep] == runs[0]
+                yield members(ids, runs, long)
+                last_id, last_key, last_packed = ids[-keep:], key[-keep:], packed[-keep:]
+        if len(last_id):
+            runs = _runs(last_key)
+            yield members(last_id, runs, runs == runs[-1])
 
     least = _least_equal(similarity)
     ranges = int(classes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = (classes.mapInArrow(keys, "doc_id long, component long, key binary, packed binary")
                .repartitionByRange(ranges, "key", "doc_id").sortWithinPartitions("key", "doc_id"))
-    return ordered.mapInArrow(neighbours, "a long, b long").where("a < b").groupBy("a", "b").agg(
-        F.count("*").alias("orders"))
+    return ordered.mapInArrow(neighbours, "a long, b long, run long").where(
+        "a < b or run is not null").groupBy("a", "b", "run").agg(F.count("*").alias("orders"))
+
+
+def _runs(key: np.ndarray) -> np.ndarray:
+    """A number for the order and the shortest common prefix of each row."""
+    return mix(np.ascontiguousarray(key[:, :LEAST_PREFIX + 1]).view(np.uint64)[:, 0]).view(np.int64)
+
+
+def crowds(members: DataFrame) -> DataFrame:
+    """``doc_id, crowd`` for the members ``run, doc_id, component`` of runs:
+    runs that share a member are one crowd. Runs of one component are left out."""
+    heads = members.groupBy("run").agg(F.min("doc_id").alias("head"), F.min("component").alias("low"),
+                                       F.max("component").alias("high")).where("low < high")
+    return components(members.join(heads, "run").select(F.col("doc_id").alias("a"), F.col("head").alias("b"))) \
+        .toDF("doc_id", "crowd")
+
+
+def crowd_links(rows: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Links ``a, b`` between the components of each crowd, for ``doc_id,
+    component, crowd, n_shingles``; none is missed.
+
+    The members outside the crowd's largest component are compared with all
+    members. Both sides are dealt into blocks, and each pair of blocks is a
+    task of its own.
+    """
+    def compare(key, table):
+        percent = round(similarity * 10_000)
+        tokens = [np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("shingles")]
+        size, ids, component = np.array([len(t) for t in tokens]), *(
+            table.column(c).to_numpy() for c in ("doc_id", "component"))
+        held = table.column("held").to_numpy()
+        names, places = np.unique(np.concatenate(tokens), return_inverse=True)
+        places = np.split(places, np.cumsum(size)[:-1])
+        other = np.flatnonzero(~held)
+        links = []
+        if len(other):
+            flat = np.concatenate([places[i] for i in other])
+            first = np.cumsum(size[other]) - size[other]
+            marked = np.zeros(len(names), np.int32)
+            for i in np.flatnonzero(held):
+                marked[places[i]] = 1
+                common = np.add.reduceat(marked[flat], first, dtype=np.int64)
+                marked[places[i]] = 0
+                near = other[(10_000 * common >= percent * (size[i] + size[other] - common))
+                             & (component[other] != component[i])]
+                # one link to each component is enough
+                links += [(ids[i], ids[j]) for j in near[np.unique(component[near], return_index=True)[1]]]
+        a, b = np.array(links, np.int64).reshape(-1, 2).T
+        return pa.table({"a": a, "b": b})
+
+    parts = rows.groupBy("crowd", "component").agg(F.sum("n_shingles").alias("n"))
+    whole = parts.groupBy("crowd").agg(
+        F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("main")).where("main.n < n").select(
+        "crowd", F.col("main.component").alias("main"), F.ceil(F.col("n") / BLOCK).alias("blocks"),
+        F.ceil((F.col("n") - F.col("main.n")) / BLOCK).alias("held_blocks"))
+    placed = rows.join(whole, "crowd").join(sets.select("doc_id", "shingles"), "doc_id")
+
+    def dealt(held, own, others):
+        return placed.where("component != main" if held else "true").select(
+            "crowd", "doc_id", "component", "shingles", F.lit(held).alias("held"),
+            F.pmod(F.xxhash64("doc_id"), own).alias("own"),
+            F.explode(F.sequence(F.lit(0).cast("long"), F.col(others) - 1)).alias("other"))
+    left = dealt(True, "held_blocks", "blocks").withColumnsRenamed({"own": "x", "other": "y"})
+    right = dealt(False, "blocks", "held_blocks").withColumnsRenamed({"own": "y", "other": "x"})
+    return left.unionByName(right).groupBy("crowd", "x", "y").applyInArrow(compare, "a long, b long")
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -191,7 +280,9 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
     own = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     sketched = sketches(own, words).checkpoint()
     classes = sketched.where("k1 is not null and doc_id is not null").groupBy("k1", "k2").agg(
-        F.min("doc_id").alias("class"), F.min("signature").alias("signature")).checkpoint()
+        F.min("doc_id").alias("class"), F.min("signature").alias("signature"),
+        F.min("n_shingles").alias("n_shingles")).checkpoint()
+
     def shingles(batches):
         for whole in batches:
             for batch in slices(whole, "text"):
@@ -203,21 +294,34 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
                          [None, pa.py_buffer(first * 8), pa.py_buffer(sets)]).cast(pa.binary())],
                     ["doc_id", "n", "shingles"])
 
+    def sets(wanted):
+        return own.join(wanted, "doc_id").mapInArrow(
+            shingles, "doc_id long, n long, shingles binary").checkpoint()
+
     def linked(pairs):
         pairs = pairs.select("a", "b").checkpoint()
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        sets = own.join(wanted, "doc_id").mapInArrow(
-            shingles, "doc_id long, n long, shingles binary").checkpoint()
-        return confirmed(pairs, sets, similarity).checkpoint()
-
-    alone = classes.select(F.col("class").alias("doc_id"), F.col("class").alias("component"), "signature")
-    links = linked(candidates(alone, similarity, reach=1).groupBy("b").agg(
-        F.max(F.struct("orders", -F.col("a"))).alias("best")).select((-F.col("best.col2")).alias("a"), "b"))
-    joined = components(links)
-    grouped = alone.drop("component").join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    final = components(links.union(linked(candidates(
-        grouped.select("doc_id", F.coalesce("component", "doc_id").alias("component"), "signature"),
-        similarity))))
+        return confirmed(pairs, sets(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()),
+                         similarity).checkpoint()
+
+    alone = classes.select(F.col("class").alias("doc_id"), "signature", "n_shingles")
+
+    def grouped(joined):
+        return alone.join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
+            "component", F.coalesce("component", "doc_id"))
+
+    links = linked(candidates(alone.withColumn("component", F.col("doc_id")), similarity, reach=1)
+                   .where("b is not null").groupBy("b").agg(F.max(F.struct("orders", -F.col("a"))).alias("best"))
+                   .select((-F.col("best.col2")).alias("a"), "b"))
+    found = candidates(grouped(components(links)).drop("n_shingles"), similarity).checkpoint()
+    links = links.union(linked(found.where("b is not null")))
+    final = components(links)
+    now = grouped(final).drop("signature")
+    crowded = crowds(found.where("b is null").select("run", F.col("a").alias("doc_id")).join(
+        now.drop("n_shingles"), "doc_id"))
+    rows = now.join(crowded, "doc_id").checkpoint()
+    if not rows.isEmpty():
+        more = crowd_links(rows, sets(rows.select("doc_id").distinct()), similarity).checkpoint()
+        final = components(links.union(more))
     groups = classes.join(final, F.col("class") == F.col("node"), "left").select(
         "k1", "k2", F.coalesce("component", "class").alias("component"))
     return sketched.drop("signature").join(groups, ["k1", "k2"], "left").select(
