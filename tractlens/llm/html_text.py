@@ -4,9 +4,10 @@ The parser's events are read once, in order. They yield the page's lines (the
 text of one block each) with the characters and tags in them. Menus, forms,
 adverts and the like, known by their tag, role or class, count as lines
 without text. The ratio of text to tags per line is smoothed with a Gaussian
-over the lines; those above a threshold are the content. What is returned is
-the whole region of the page that holds nearly all of it, so that a short
-paragraph of an article is not lost.
+over the lines; those above a threshold are the content. If nearly all of it
+lies in an article or main element, all text of such elements is returned,
+otherwise the smallest region of the page that holds all of the content. So
+titles, closing lines and short sections are not lost.
 """
 
 from __future__ import annotations
@@ -41,7 +42,7 @@ NAMES = re.compile(r"""(?:^|[^a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comment
     |recommended|related|replies|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|widget)
     (?:$|[^a-z])""", re.VERBOSE)
 #: Width of the smoothing in lines; the content's share of the mean ratio;
-#: and the share of the content that the chosen region must hold.
+#: and the share of the content that marks an article or main element as its place.
 SIGMA, THRESHOLD, HELD = 2.0, 0.5, 0.8
 
 
@@ -53,6 +54,8 @@ class PageLines(HTMLParser):
         self.stack: list[tuple[str, bool, int]] = [("", False, 0)]
         #: the region around each region, and how many there are
         self.outer, self.depth = [0], [0]
+        #: whether each region is in an article or main element, or is one
+        self.article = [False]
         self.lines: list[tuple[str, int, int]] = []
         self.parts: list[str] = []
         self.tags = 0
@@ -89,6 +92,7 @@ class PageLines(HTMLParser):
         if tag in REGIONS:
             self.outer.append(region)
             self.depth.append(self.depth[region] + 1)
+            self.article.append(self.article[region] or tag in ("article", "main"))
             region = len(self.outer) - 1
         self.stack.append((tag, out, region))
 
@@ -146,11 +150,15 @@ def main_text(html: str | None) -> str:
         weight[region] += n
     for region in range(len(weight) - 1, 0, -1):
         weight[page.outer[region]] += weight[region]
-    chosen = max((r for r, n in enumerate(weight) if n >= HELD * weight[0]),
-                 key=page.depth.__getitem__)
-    inside = [r == chosen for r in range(len(weight))]
-    for region in range(chosen + 1, len(weight)):
-        inside[region] = inside[page.outer[region]]
+
+    def deepest(share):
+        return max((r for r, n in enumerate(weight) if n >= share * weight[0]), key=page.depth.__getitem__)
+    inside = page.article
+    if not inside[deepest(HELD)]:
+        chosen = deepest(1)
+        inside = [r == chosen for r in range(len(weight))]
+        for region in range(chosen + 1, len(weight)):
+            inside[region] = inside[page.outer[region]]
     return "\n".join(text for text, _, region in page.lines if inside[region])
 
 
