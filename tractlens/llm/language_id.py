@@ -38,18 +38,20 @@ def learn_dictionaries(labelled: DataFrame, text: str = "text", lang: str = "lan
                        texts: int = SAMPLE_TEXTS) -> dict[str, bytes]:
     """Dictionaries from up to ``texts`` distinct labelled texts per language.
 
-    The sample is drawn by a hash of the text. Its size depends on the number
-    of languages only, so it may come to the driver. Rows without text or
+    The sample is the texts with the smallest hashes, however many copies a
+    text has. Its size depends on the number of languages only, so it may come
+    to the driver. Rows without text or
     language are left out; without any labelled row there are no languages.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
-    counts = rows.groupBy("lang").count()
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
+    # copies are drawn together, so the rate goes by the number of distinct texts
+    counts = rows.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text")).alias("count"))
+    place = F.pmod(F.xxhash64("text"), F.lit(1 << 30))
     # the counts have one row per language; texts must not move to meet them
-    drawn = (rows.join(F.broadcast(counts), "lang").where(draw * F.col("count") < 4 * texts)
+    drawn = (rows.join(F.broadcast(counts), "lang").where(place / (1 << 30) * F.col("count") < 4 * texts)
              .select("lang", F.substring("text", 1, SAMPLE_CHARS).alias("text"),
-                     F.xxhash64("text").alias("h")).distinct())
-    first = Window.partitionBy("lang").orderBy("h", "text")
+                     place.alias("place"), F.xxhash64("text").alias("h")).distinct())
+    first = Window.partitionBy("lang").orderBy("place", "h", "text")
     sample = drawn.withColumn("n", F.row_number().over(first)).where(F.col("n") <= texts)
     found: dict[str, list[bytes]] = {}
     for row in sample.orderBy("lang", "n").collect():
