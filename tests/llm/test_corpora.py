@@ -108,3 +108,14 @@ def test_fingerprints_estimate_weighted_jaccard(spark):
         errors.append(near - sum((x & y).values()) / sum((x | y).values()))
         assert near == 1 or x != y
     assert abs(sum(errors) / len(errors)) < 0.02 and max(map(abs, errors)) < 0.5
+
+
+def test_fingerprints_standard_error(spark):
+    """Two texts of a pair share 20 of 40 words."""
+    texts = [" ".join([f"p{i}s{k}" for k in range(20)] + [f"p{i}{side}{k}" for k in range(10)])
+             for i in range(500) for side in "ab"]
+    made = fingerprints(_documents(spark, texts), ["doc_id"])
+    near = made.alias("a").join(made.alias("b"), (F.col("a.doc_id") + 1 == F.col("b.doc_id"))
+                                & (F.col("a.doc_id") % 2 == 0)).select(likeness("a.samples", "b.samples"))
+    errors = [r[0] - 0.5 for r in near.collect()]
+    assert len(errors) == 500 and (sum(e * e for e in errors) / 500) ** 0.5 < 0.08

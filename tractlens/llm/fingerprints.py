@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SAMPLES = 32
+#: The standard error of a likeness of 0.5 is 0.072 with 48 samples.
+SAMPLES = 48
 #: Samples that one row bids for. Few at a time keep the generated code small
 #: enough to be compiled to machine code.
 AT_ONCE = 8
