@@ -5,6 +5,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from corpus_pipeline import one_of_each
 from tractlens.llm.components import components
 from tractlens.llm.decontamination import find_items, without_items
 from tractlens.llm.fingerprints import fingerprints, likeness
@@ -119,3 +120,9 @@ def test_fingerprints_standard_error(spark):
                                 & (F.col("a.doc_id") % 2 == 0)).select(likeness("a.samples", "b.samples"))
     errors = [r[0] - 0.5 for r in near.collect()]
     assert len(errors) == 500 and (sum(e * e for e in errors) / 500) ** 0.5 < 0.08
+
+
+def test_documents_without_id_stay(spark):
+    rows = [(1, "a b c d e f"), (2, "a b c d e f"), (None, "a b c d e f"), (None, "g h")]
+    kept = one_of_each(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(str, (r["doc_id"] for r in kept.collect()))) == ["1", "None", "None"]
