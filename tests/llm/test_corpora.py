@@ -126,3 +126,17 @@ def test_documents_without_id_stay(spark):
     rows = [(1, "a b c d e f"), (2, "a b c d e f"), (None, "a b c d e f"), (None, "g h")]
     kept = one_of_each(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
     assert sorted(map(str, (r["doc_id"] for r in kept.collect()))) == ["1", "None", "None"]
+
+
+def test_items_found_in_a_late_batch_only(spark):
+    """Batches without finds and batches with some form one partition."""
+    item = "these seven words make up one item"
+    texts = ["nothing to see here at all"] * 3500 + [f"before {item} after"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    for kind in ("int", "string"):
+        items = spark.createDataFrame([(7, item)], "item_id int, text string").select(
+            F.col("item_id").cast(kind).alias("item_id"), "text")
+        found = find_items(docs, items)
+        assert found.schema["item_id"].dataType.simpleString() == kind
+        assert [(r["doc_id"], str(r["item_id"])) for r in found.collect()] == [(3500, "7")]
+        assert find_items(docs, items.limit(0)).count() == 0

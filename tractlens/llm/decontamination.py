@@ -28,7 +28,7 @@ _FILTER_BITS = 22
 
 class Index(NamedTuple):
     """Shingles of the items, and the sketches' shingles in rising order."""
-    ids: list
+    ids: pa.Array
     sets: np.ndarray
     first: np.ndarray
     sketch: np.ndarray
@@ -36,8 +36,8 @@ class Index(NamedTuple):
     filter: np.ndarray
 
 
-def build_index(ids: list, texts: list[str | None], words: int, containment: float) -> Index:
-    hashes, _, _, start = word_hashes(*text_bytes(pa.array(texts, pa.string())), PUNCTUATION)
+def build_index(ids: pa.Array, texts: pa.Array, words: int, containment: float) -> Index:
+    hashes, _, _, start = word_hashes(*text_bytes(texts), PUNCTUATION)
     sets, first = shingle_sets(hashes, start, words)
     size = np.diff(first)
     # sizes up to the next power of two form a class; its largest item may
@@ -79,8 +79,9 @@ def _indexes(items: DataFrame, item_id: str, text: str, words: int, containment:
     chars = own.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = -(-chars // BLOCK_CHARS) or 1
     for block in range(blocks):
-        rows = own.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
-        yield build_index([r["id"] for r in rows], [r["text"] for r in rows], words, containment)
+        rows = own.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).toArrow()
+        # the ids keep their type, so a batch without finds has the same columns as the others
+        yield build_index(rows["id"].combine_chunks(), rows["text"].combine_chunks(), words, containment)
 
 
 def find_items(documents: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -104,7 +105,8 @@ def find_items(documents: DataFrame, items: DataFrame, doc_id: str = "doc_id", t
                     hits = contained(batch.column("text"), index, words, containment)
                     rows = pa.array([r for r, _, _ in hits], pa.int64())
                     yield pa.RecordBatch.from_arrays(
-                        [batch.column("doc_id").take(rows), pa.array([index.ids[i] for _, i, _ in hits]),
+                        [batch.column("doc_id").take(rows),
+                         index.ids.take(pa.array([i for _, i, _ in hits], pa.int64())),
                          pa.array([c for _, _, c in hits], pa.float64())], schema.names)
         part = own.mapInArrow(search, schema)
         found = part if found is None else found.union(part)
