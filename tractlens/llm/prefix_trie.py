@@ -33,10 +33,10 @@ _ID = 16  # bytes of a turn's or node's digest
 ROOT = bytes(_ID)
 _PART = ("part int, place long, at_start boolean, at_end boolean, node binary, parent binary, depth long, "
          "words long, conv_id long, n_convs long, n_children long, n_leaves long, saved_tokens long, "
-         "parent_conv_id long, ids binary, ends_sha256 string")
+         "parent_conv_id long, ids binary, ends_sha256 string, places array<long>")
 _FIELDS = [field.split()[0] for field in _PART.split(", ")]
 _TYPES = {"int": pa.int32(), "long": pa.int64(), "boolean": pa.bool_(), "binary": pa.binary(),
-          "string": pa.string()}
+          "string": pa.string(), "array<long>": pa.list_(pa.int64())}
 _SCHEMA = pa.schema([(name, _TYPES[kind]) for name, kind in map(str.split, _PART.split(", "))])
 _NO_ENDS = hashlib.sha256(b"").hexdigest()
 
@@ -138,10 +138,10 @@ def _shard_nodes(part: int, place: int, keys: list[bytes], words: list[list[int]
             part=part, place=place, at_start=k in start, at_end=k in end, node=digests[k],
             parent=digests[tree.parent[k]] if k else None, depth=tree.depth[k], words=tree.words[k],
             conv_id=own[0] if own else None, n_convs=len(own), n_children=0, n_leaves=0, saved_tokens=0,
-            parent_conv_id=None, ids=None, ends_sha256=None))
+            parent_conv_id=None, ids=None, ends_sha256=None, places=None))
         text = ",".join(map(str, own)).encode()
         if k in start or k in end:
-            rows[k]["ids"] = text or None
+            rows[k]["ids"], rows[k]["places"] = text or None, [place]
         else:
             rows[k]["ends_sha256"] = hashlib.sha256(text).hexdigest()
     for k in range(len(rows) - 1, 0, -1):  # a parent's number is below its children's
@@ -167,6 +167,7 @@ def _merged(rows: list[dict], last_round: bool) -> list[dict]:
         known["at_start"] |= start
         known["at_end"] |= end
         known["conv_id"] = min(known["conv_id"], row["conv_id"])
+        known["places"] += row["places"]
         for name in ("n_convs", "n_children", "n_leaves", "saved_tokens"):
             known[name] += row[name]
     out = list(nodes.values())
@@ -273,9 +274,11 @@ def prefix_trie(conversations: DataFrame, shard_turns: int = SHARD_TURNS,
 
     every = nodes.where("not at_start and not at_end").union(late)
     known = every.where("parent_conv_id is not null or parent is null")
-    above = late.select(F.col("node").alias("parent"), F.col("conv_id").alias("_above"))
-    rest = every.where("parent_conv_id is null and parent is not null").join(above, "parent").withColumn(
-        "parent_conv_id", F.col("_above"))
+    # by shard and node, as a common opening has members in very many shards
+    above = late.select(F.explode("places").alias("place"), F.col("node").alias("parent"),
+                        F.col("conv_id").alias("_above"))
+    rest = every.where("parent_conv_id is null and parent is not null").join(
+        above, ["place", "parent"]).withColumn("parent_conv_id", F.col("_above"))
     columns = ["conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
                "ends_sha256"]
     return known.select(columns).union(rest.select(columns))
