@@ -14,7 +14,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractlens.llm import read_texts
@@ -24,8 +24,10 @@ WINDOW = 13
 PERIOD, COVER = 7, (0, 1, 3)
 ANCHOR = WINDOW - PERIOD + 1
 
-#: What changes from row to row stands together, which compresses best.
-_ROWS = "salt long, run int, doc_id long, hash long, pos int"
+#: Blocks of hashes that cross the network per shuffle partition. Each is
+#: searched as a whole, so more of them need less memory.
+BLOCKS_PER_PARTITION = 4
+_BLOCK = "block long, hashes binary, docs binary, places binary, runs binary"
 
 
 def _hashed(batch: pa.RecordBatch, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -39,40 +41,75 @@ def _hashed(batch: pa.RecordBatch, length: int) -> tuple[np.ndarray, np.ndarray,
     return sequence_hashes(words, length)[whole] if len(whole) else words[:0], row[whole], pos[whole]
 
 
-def _rows(hashes: np.ndarray, docs: np.ndarray, pos: np.ndarray, settled_all: bool) -> pa.RecordBatch:
-    """Rows for all sequences of a batch.
+def _bytes(values: np.ndarray) -> bytes:
+    """Values compressed by the place of their bytes, as most high ones are 0."""
+    parted = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T
+    return zstandard.ZstdCompressor(level=1).compress(parted.tobytes())
+
+
+def _values(packed: list[bytes], dtype: type) -> np.ndarray:
+    unpack, width = zstandard.ZstdDecompressor(), np.dtype(dtype).itemsize
+    parts = [np.ascontiguousarray(np.frombuffer(unpack.decompress(p), np.uint8).reshape(width, -1).T)
+             .view(dtype)[:, 0] for p in packed]
+    return np.concatenate(parts) if parts else np.zeros(0, dtype)
+
+
+def _blocks(hashes: np.ndarray, docs: np.ndarray, pos: np.ndarray, settled_all: bool,
+            blocks: int) -> pa.RecordBatch:
+    """Blocks of the sequences of a batch, by ranges of their hashes.
 
     Of the documents of a batch that share a sequence, only the one with the
-    smallest id needs to be compared with other batches. The others' rows are
-    settled: they carry a salt instead of the hash, and neighbouring ones
-    form a run. So a passage that very many documents share meets in one
-    place once per batch, not once per document. With ``settled_all`` the
-    smallest document's rows are settled as well.
+    smallest id needs to be compared with other batches. The others' are
+    settled: they need no partner and travel as runs of positions. So a
+    passage that very many documents share meets in one place once per batch,
+    not once per document. With ``settled_all`` the smallest document's are
+    settled as well.
     """
     order = np.lexsort((docs, hashes))
     h, d = hashes[order], docs[order]
     group = np.concatenate(([0], np.flatnonzero(h[1:] != h[:-1]) + 1)) if len(h) else np.zeros(0, int)
     size = np.diff(np.append(group, len(h)))
-    later = np.zeros(len(h), bool)
-    later[order] = d > np.repeat(d[group], size)
-    settled = later.copy()
-    if settled_all:
-        shared = np.zeros(len(h), bool)
-        shared[order] = np.repeat(d[group] < d[group + size - 1], size)
-        settled = shared
-    open_ = np.flatnonzero(~later)
-    s = np.flatnonzero(settled)
+    later = d > np.repeat(d[group], size)
+    s = order[np.repeat(d[group] < d[group + size - 1], size) if settled_all else later]
     s = s[np.lexsort((pos[s], docs[s]))]
     new = np.ones(len(s), bool)
     new[1:] = (docs[s][1:] != docs[s][:-1]) | (pos[s][1:] != pos[s][:-1] + 1)
     run = np.diff(np.append(np.flatnonzero(new), len(s)))
-    s = s[new]
-    both = {"salt": (np.zeros(len(open_), np.int64), docs[s] * 2 + 1),
-            "run": (np.ones(len(open_), np.int32), run.astype(np.int32)),
-            "doc_id": (docs[open_], docs[s]),
-            "hash": (hashes[open_].view(np.int64), np.zeros(len(s), np.int64)),
-            "pos": (pos[open_].astype(np.int32), pos[s].astype(np.int32))}
-    return pa.RecordBatch.from_pydict({k: np.concatenate(v) for k, v in both.items()})
+    s, order, h, rows = s[new], order[~later], h[~later], []
+    block = ((h >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)).astype(np.int64)
+    edges = np.flatnonzero(np.concatenate(([True], block[1:] != block[:-1], [True]))) if len(h) else []
+    for low, high in zip(edges[:-1], edges[1:]):
+        part = order[low:high]
+        rows.append((int(block[low]), _bytes(np.diff(h[low:high], prepend=np.uint64(0))), _bytes(docs[part]),
+                     _bytes(pos[part].astype(np.int32)), None))
+    if len(s):
+        rows.append((int(docs[s[0]] % blocks), None, _bytes(docs[s]), _bytes(pos[s].astype(np.int32)),
+                     _bytes(run.astype(np.int32))))
+    names = [field.split()[0] for field in _BLOCK.split(", ")]
+    return pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int64()), *[
+        pa.array([r[k] for r in rows], pa.binary()) for k in range(1, 5)]], names)
+
+
+def _shared(every_one: bool):
+    """Search a block for sequences of several documents; ``every_one``
+    returns the smallest document's place as well."""
+    def search(table):
+        rows = table.to_pydict()
+        open_, done = ([i for i, h in enumerate(rows["hashes"]) if (h is None) == known] for known in (False, True))
+        hashes = [np.cumsum(_values([rows["hashes"][i]], np.uint64), dtype=np.uint64) for i in open_]
+        hashes = np.concatenate(hashes) if hashes else np.zeros(0, np.uint64)
+        docs, pos = (_values([rows[c][i] for i in open_], t) for c, t in (("docs", np.int64), ("places", np.int32)))
+        order = np.lexsort((docs, hashes))
+        h, d = hashes[order], docs[order]
+        group = np.concatenate(([0], np.flatnonzero(h[1:] != h[:-1]) + 1)) if len(h) else np.zeros(0, int)
+        size = np.diff(np.append(group, len(h)))
+        found = order[np.repeat(d[group] < d[group + size - 1], size) if every_one else d > np.repeat(d[group], size)]
+        settled = [_values([rows[c][i] for i in done], t)
+                   for c, t in (("docs", np.int64), ("places", np.int32), ("runs", np.int32))]
+        return pa.table({"doc_id": np.concatenate((docs[found], settled[0])),
+                         "pos": np.concatenate((pos[found], settled[1])),
+                         "run": np.concatenate((np.ones(len(found), np.int32), settled[2]))})
+    return search
 
 
 def _packed(batches):
@@ -92,29 +129,34 @@ def _unpacked(batches):
         yield batch.append_column("text", pa.array(texts, pa.binary()).cast(pa.string()))
 
 
-def _anchors(batches):
-    for whole in batches:
-        for batch in slices(whole, "text", 4 * PIECE):
-            hashes, row, pos = _hashed(batch, ANCHOR)
-            cover = np.isin(pos % PERIOD, COVER)
-            # anchors only choose windows, so 48 bits of their hashes will do
-            yield _rows(hashes[cover] >> np.uint64(16), batch.column("doc_id").to_numpy()[row[cover]], pos[cover], True)
-
-
-def _windows(batches):
-    for whole in _unpacked(b.filter(b.column("starts").is_valid()) for b in batches):
-        for batch in slices(whole, "text", 4 * PIECE):
-            hashes, row, pos = _hashed(batch, WINDOW)
-            first = np.searchsorted(row, np.arange(batch.num_rows + 1))
-            near = np.zeros(len(hashes) + 1, np.int64)
-            for r, (starts, runs) in enumerate(zip(batch.column("starts"), batch.column("runs"))):
-                # windows that hold a shared anchor
-                a, b = starts.values.to_numpy(), runs.values.to_numpy()
-                n = first[r + 1] - first[r]
-                np.add.at(near, first[r] + np.clip(a - PERIOD + 1, 0, n), 1)
-                np.add.at(near, first[r] + np.clip(a + b, 0, n), -1)
-            near = np.cumsum(near[:-1]) > 0
-            yield _rows(hashes[near], batch.column("doc_id").to_numpy()[row[near]], pos[near], False)
+def _anchors(blocks: int):
+    def hashed(batches):
+        for whole in batches:
+            for batch in slices(whole, "text", 4 * PIECE):
+                hashes, row, pos = _hashed(batch, ANCHOR)
+                cover = np.isin(pos % PERIOD, COVER)
+                # anchors only choose windows, so 48 bits of their hashes will do
+                yield _blocks(hashes[cover] & ~np.uint64(0xFFFF), batch.column("doc_id").to_numpy()[row[cover]],
+                              pos[cover], True, blocks)
+    return hashed
+
+
+def _windows(blocks: int):
+    def hashed(batches):
+        for whole in _unpacked(b.filter(b.column("starts").is_valid()) for b in batches):
+            for batch in slices(whole, "text", 4 * PIECE):
+                hashes, row, pos = _hashed(batch, WINDOW)
+                first = np.searchsorted(row, np.arange(batch.num_rows + 1))
+                near = np.zeros(len(hashes) + 1, np.int64)
+                for r, (starts, runs) in enumerate(zip(batch.column("starts"), batch.column("runs"))):
+                    # windows that hold a shared anchor
+                    a, b = starts.values.to_numpy(), runs.values.to_numpy()
+                    n = first[r + 1] - first[r]
+                    np.add.at(near, first[r] + np.clip(a - PERIOD + 1, 0, n), 1)
+                    np.add.at(near, first[r] + np.clip(a + b, 0, n), -1)
+                near = np.cumsum(near[:-1]) > 0
+                yield _blocks(hashes[near], batch.column("doc_id").to_numpy()[row[near]], pos[near], False, blocks)
+    return hashed
 
 
 def _kept(batches):
@@ -155,13 +197,14 @@ def remove_repeated(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
     """
     own = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     known = own.where("doc_id is not null")
-    same = Window.partitionBy("hash", "salt")
-    anchors = known.mapInArrow(_anchors, _ROWS).withColumn("low", F.min("doc_id").over(same)) \
-        .withColumn("high", F.max("doc_id").over(same)).where("salt != 0 or low < high")
+    blocks = BLOCKS_PER_PARTITION * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def found(rows: DataFrame, every_one: bool) -> DataFrame:
+        return rows.groupBy("block").applyInArrow(_shared(every_one), "doc_id long, pos int, run int")
+    anchors = found(known.mapInArrow(_anchors(blocks), _BLOCK), True)
     # the texts are dealt out by id once, for both joins
     dealt = known.mapInArrow(_packed, "doc_id long, packed binary").repartition("doc_id")
-    windows = dealt.join(_by_document(anchors), "doc_id", "left").mapInArrow(_windows, _ROWS) \
-        .withColumn("low", F.min("doc_id").over(same)).where("salt != 0 or low < doc_id")
+    windows = found(dealt.join(_by_document(anchors), "doc_id", "left").mapInArrow(_windows(blocks), _BLOCK), False)
     schema = "doc_id long, n_words long, n_removed long, kept string"
     nothing = F.lit(None).cast("array<int>")
     return dealt.join(_by_document(windows), "doc_id", "left").mapInArrow(_kept, schema).union(
