@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tractlens.functions.geo import METERS_PER_MILE
 from tractlens.functions.stats import normal_upper_tail
 from tractlens.operators import rank as R
+from tractlens.operators.coverage import greedy_coverage
 from tractlens.operators.rates import attach_totals, count_if, share, weighted_mean
 from tractlens.operators.spatial import nearest_ellipsoidal, pairs_within
 from tractlens.plans import constants as K
@@ -459,6 +460,34 @@ def within_30_miles_coverage(m: StudyModel, radius_miles: float = K.CARE_DESERT_
                     F.round(share(F.col("pop_within_30mi"), F.col("region_pop")), 1).alias("pct_pop_covered"))
 
 
+@study_query
+def birthing_site_upgrades(m: StudyModel, max_steps: int = 20,
+                           radius_miles: float = K.CARE_DESERT_MILES) -> DataFrame:
+    """Hospitals whose upgrade to birthing-friendly would bring the most
+    further women of reproductive age within the radius of care, picked one
+    after another (ellipsoidal distance, inclusive)."""
+    r = radius_miles * METERS_PER_MILE
+    units = _units(m)
+    women = units.select(F.col("_uid").alias("unit")).join(
+        m.acs_headline.select(F.col("tract_fips").alias("unit"), F.col("women_reproductive_age").alias("women")),
+        "unit", "left").fillna(0.0, ["women"])
+    covered = pairs_within(units, _covered_points(m).filter(F.col("_n_b") > 0), r).select(
+        F.col("_uid").alias("unit")).distinct()
+    # hospitals at one point cover the same tracts, and the first would be picked
+    sites = m.hospitals.filter(~F.col("birthing_friendly") & F.col("lat").isNotNull() & F.col("lon").isNotNull()) \
+        .groupBy(F.col("lon").alias("_tlon"), F.col("lat").alias("_tlat")).agg(
+            F.min(F.struct("ccn", "county_fips")).alias("h")).select("_tlon", "_tlat", "h.*")
+    pairs = pairs_within(units, sites.drop("county_fips"), r).select("ccn", F.col("_uid").alias("unit")).join(
+        covered, "unit", "left_anti").join(women, "unit")
+    steps = greedy_coverage(pairs, "ccn", "unit", "women", max_steps)
+    before = women.join(covered, "unit", "left_semi").agg(F.coalesce(F.sum("women"), F.lit(0.0)).alias("before"))
+    # there are no more than max_steps rows
+    total = F.sum("weight_added").over(Window.orderBy("step"))
+    return attach_totals(steps.join(sites, "ccn"), before).select(
+        "step", "ccn", "county_fips", F.col("units_added").alias("tracts_added"),
+        F.col("weight_added").alias("women_added"), (F.col("before") + total).alias("women_covered"))
+
+
 @study_query
 def nearest_by_true_distance(m: StudyModel) -> DataFrame:
     """Nearest birthing-friendly hospital by ellipsoidal distance, compared

@@ -44,12 +44,6 @@ def measure_drop_report(m: StudyModel) -> DataFrame:
     return L.measure_drop_report(m.measure_rows)
 
 
-@study_query
-def measure_dim(m: StudyModel) -> DataFrame:
-    """Measure dimension with surrogate keys."""
-    return m.measure_dim
-
-
 @study_query
 def load_vulnerability(m: StudyModel) -> DataFrame:
     """Long tract vulnerability fact (nulls not stored)."""
@@ -146,17 +140,6 @@ def flatten_measure_rows(m: StudyModel) -> DataFrame:
                       F.when(ok, wkt).alias("point_wkt"))
 
 
-@study_query
-def merge_new_release(m: StudyModel, new_release: str | None = None) -> DataFrame:
-    """Merge one newly arrived release into the fact built from the others."""
-    rows = m.measure_rows
-    if new_release is None:
-        new_release = m.raw("health_measures").agg(F.max("release")).first()[0]
-    others = L.dedupe_measure_rows(L.measure_rows_counted(rows.filter(F.col("release") != new_release)))
-    arriving = L.arriving_release_rows(rows, new_release)
-    return L.merge_release(others, arriving)
-
-
 # ---------------------------------------------------------------- products
 
 @study_query

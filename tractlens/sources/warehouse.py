@@ -26,6 +26,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder; none if it is missing."""
+    fs, p = _fs(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(p)] if fs.exists(p) else []
+
+
 def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """Hash of the paths, their sizes, file counts and modification times."""
     h = hashlib.sha256()
