@@ -4,7 +4,9 @@ The parser's events are read once, in order. They yield the page's lines (the
 text of one block each) with the characters and tags in them. Menus, forms,
 adverts and the like, known by their tag, role or class, count as lines
 without text. The ratio of text to tags per line is smoothed with a Gaussian
-over the lines; those above a threshold are the content. If nearly all of it
+over the lines; those above a threshold are the content. Layout boxes whose name
+only mentions such a part ("has-sidebar"), and forms, count as content after
+all if they hold most of the page. If nearly all of it
 lies in an article or main element, all text of such elements is returned,
 otherwise the smallest region of the page that holds all of the content. So
 titles, closing lines and short sections are not lost.
@@ -32,15 +34,19 @@ REGIONS = frozenset("article body div main section td".split())
 VOID = frozenset("""area base br col embed hr img input link meta param source track
     wbr""".split())
 #: Elements whose text is never content.
-LEFT_OUT = frozenset("""aside button datalist dialog footer form head iframe menu nav noscript
+LEFT_OUT = frozenset("""aside button datalist dialog footer head iframe menu nav noscript
     object script search select style svg template textarea title""".split())
 ROLES = frozenset("""alert alertdialog banner complementary contentinfo dialog form menu menubar
     navigation search toolbar""".split())
-#: Words in a class or id that mark such elements.
+#: Words that mark such elements, if they are a whole class or id. As a part of
+#: one, they mark boxes that do not hold most of the page.
 NAMES = re.compile(r"""(?:^|[^a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent
     |disqus|footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo\w*
     |recommended|related|replies|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|widget)
     (?:$|[^a-z])""", re.VERBOSE)
+#: Boxes of readers' comments are left out however much they hold.
+COMMENTS = re.compile("comment|disqus|replies")
+BOXES = frozenset("div section ul ol dl table fieldset form".split())
 #: Width of the smoothing in lines; the content's share of the mean ratio;
 #: and the share of the content that marks an article or main element as its place.
 SIGMA, THRESHOLD, HELD = 2.0, 0.5, 0.8
@@ -51,19 +57,21 @@ class PageLines(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.stack: list[tuple[str, bool, int]] = [("", False, 0)]
+        self.stack: list[tuple[str, bool, int, int]] = [("", False, 0, 0)]
+        #: the doubtful box around each doubtful box; box 0 is the page
+        self.around = [0]
         #: the region around each region, and how many there are
         self.outer, self.depth = [0], [0]
         #: whether each region is in an article or main element, or is one
         self.article = [False]
-        self.lines: list[tuple[str, int, int]] = []
+        self.lines: list[tuple[str, int, int, int]] = []
         self.parts: list[str] = []
         self.tags = 0
 
     def end_line(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.lines.append((text, self.tags + 1, self.stack[-1][2]))
+            self.lines.append((text, self.tags + 1, *self.stack[-1][2:]))
             self.tags = 0
         self.parts.clear()
 
@@ -71,30 +79,38 @@ class PageLines(HTMLParser):
         self.tags += 1
         if tag in BLOCKS:
             self.end_line()
+            if "head" in [t for t, *_ in self.stack[1:3]]:  # its end tag may be missing
+                self.close_open("head")
             if tag == "li" or self.stack[-1][0] == "p":
                 self.close_open(tag if tag == "li" else "p")
         elif tag in ("br", "td", "th"):
             self.parts.append(" ")
         if tag in VOID:
             return
-        _, out, region = self.stack[-1]
+        _, out, region, box = self.stack[-1]
+        doubtful = tag == "form"
         if not out and (tag in LEFT_OUT or tag == "header" and not any(
-                t in ("article", "main") for t, _, _ in self.stack)):
+                t in ("article", "main") for t, *_ in self.stack)):
             out = True
         elif not out and attrs:
             marks = {k: (v or "").lower() for k, v in attrs if k in (
                 "class", "id", "role", "hidden", "aria-hidden", "style")}
             out = (marks.get("role") in ROLES or "hidden" in marks
                    or marks.get("aria-hidden") == "true"
-                   or "display:none" in marks.get("style", "").replace(" ", "")
-                   or tag not in ("html", "body", "article", "main") and bool(
-                       NAMES.search(f"{marks.get('class', '')} {marks.get('id', '')}")))
+                   or "display:none" in marks.get("style", "").replace(" ", ""))
+            if not out and tag not in ("html", "body", "article", "main"):
+                named = [n for n in f"{marks.get('class', '')} {marks.get('id', '')}".split() if NAMES.search(n)]
+                out = any(NAMES.fullmatch(n) or COMMENTS.search(n) for n in named)
+                doubtful |= bool(named) and tag in BOXES
+        if doubtful and not out:
+            self.around.append(box)
+            box = len(self.around) - 1
         if tag in REGIONS:
             self.outer.append(region)
             self.depth.append(self.depth[region] + 1)
             self.article.append(self.article[region] or tag in ("article", "main"))
             region = len(self.outer) - 1
-        self.stack.append((tag, out, region))
+        self.stack.append((tag, out, region, box))
 
     def handle_endtag(self, tag):
         self.tags += 1
@@ -132,6 +148,22 @@ def smoothed(ratios: np.ndarray) -> np.ndarray:
     return total / np.convolve(np.ones(len(ratios)), weights)[reach:reach + len(ratios)]
 
 
+def _kept_boxes(page: PageLines) -> list[bool]:
+    """Whether each doubtful box counts: it holds half of the page's text or
+    more, no article is outside it, and the box around it counts too."""
+    text, article = [0] * len(page.around), [0] * len(page.around)
+    for line, _, region, box in page.lines:
+        text[box] += len(line)
+        article[box] += len(line) * page.article[region]
+    for box in range(len(text) - 1, 0, -1):
+        text[page.around[box]] += text[box]
+        article[page.around[box]] += article[box]
+    kept = [True]
+    for box in range(1, len(text)):
+        kept.append(kept[page.around[box]] and 2 * text[box] >= text[0] and article[box] == article[0])
+    return kept
+
+
 def main_text(html: str | None) -> str:
     """The content's lines, one line break apart; empty if there are none."""
     html, page = html or "", PageLines()
@@ -140,13 +172,15 @@ def main_text(html: str | None) -> str:
     page.feed(html[:cut.start()] if cut else html)
     page.close()
     page.end_line()
-    if not page.lines:
+    kept = _kept_boxes(page)
+    lines = [(text, tags, region) for text, tags, region, box in page.lines if kept[box]]
+    if not lines:
         return ""
-    size = np.array([len(text) for text, _, _ in page.lines])
-    ratio = smoothed(size / np.array([tags for _, tags, _ in page.lines]))
+    size = np.array([len(text) for text, _, _ in lines])
+    ratio = smoothed(size / np.array([tags for _, tags, _ in lines]))
     chars = np.where(ratio >= THRESHOLD * ratio.mean(), size, 0)
     weight = [0] * len(page.outer)
-    for (_, _, region), n in zip(page.lines, chars.tolist()):
+    for (_, _, region), n in zip(lines, chars.tolist()):
         weight[region] += n
     for region in range(len(weight) - 1, 0, -1):
         weight[page.outer[region]] += weight[region]
@@ -159,7 +193,7 @@ def main_text(html: str | None) -> str:
         inside = [r == chosen for r in range(len(weight))]
         for region in range(chosen + 1, len(weight)):
             inside[region] = inside[page.outer[region]]
-    return "\n".join(text for text, _, region in page.lines if inside[region])
+    return "\n".join(text for text, _, region in lines if inside[region])
 
 
 def content(html: Column | str) -> Column:
