@@ -237,7 +237,7 @@ def near_words(words: DataFrame, shard_words: int = SHARD_WORDS) -> DataFrame:
         return pa.table({"word": shard["word"].take(pa.array(found)), "n_near": near[found],
                          "form_n": shard["n"].take(form), "form": shard["word"].take(form)})
     parts = words.select("word", F.col("n").cast("long").alias("n")).mapInArrow(
-        send, "shard long, own boolean, word string, n long").groupBy("shard").applyInArrow(
+        send, "shard long, own boolean, word string, n long").repartition(tree.leaves, "shard").groupBy("shard").applyInArrow(
         search, "word string, n_near long, form_n long, form string")
     return parts.groupBy("word").agg(
         F.sum("n_near").alias("n_near"),
