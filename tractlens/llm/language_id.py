@@ -111,7 +111,8 @@ def language(text: Column | str, dictionaries: dict[str, bytes]) -> Column:
         own = _compressors(known)
         return pd.DataFrame([classify(t, own) for t in texts],
                             columns=["lang", "score", "rejected"])
-    return predict(text)
+    # or a filter on the result would have every text classified twice
+    return predict.asNondeterministic()(text)
 
 
 def held_out(doc_id: Column | str = "doc_id") -> Column:

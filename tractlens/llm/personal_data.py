@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -272,8 +273,10 @@ def redacted(text: Column | str, weights: np.ndarray | None = None) -> Column:
         return "".join(out) + text[end:]
 
     @F.pandas_udf("string")
-    def replace(texts: pd.Series) -> pd.Series:
-        return texts.map(redact, na_action=None)
+    def replace(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield texts.map(redact, na_action=None)
+        span_features.cache_clear()  # the worker goes on to other stages
     return replace(text)
 
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -88,9 +89,9 @@ class PieceEncoder:
         run = max(len(p) for p in pieces if set(p) == {MARK})
         # of a long run of marks, whole pieces can be cut off in front
         self.words = re.compile(f"{MARK}{{{run}}}(?={MARK}{{{run}}})|{MARK}*[^{MARK}]+|{MARK}+")
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
         self.known = _Numbered()
         self.flat, self.first = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
@@ -189,7 +190,7 @@ class PieceEncoder:
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text, with the begin and end ids."""
         if len(self.known) > KEPT_WORDS:
-            self._forget()
+            self.forget()
         split = []
         for t in texts:
             words = self.words.findall((MARK + t).replace(" ", MARK)) if t else []
@@ -238,6 +239,20 @@ def piece_ids(text: Column | str, model_file: str) -> Column:
     return encode(text)
 
 
+def pieces_and_text(text: Column | str, model_file: str) -> Column:
+    """``struct<ids, decoded>``: the ids of each text and the text that they
+    stand for, in one pass, which needs one Python worker per task."""
+    @F.pandas_udf("ids array<int>, decoded string")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        own = encoder(local_file(model_file))
+        for texts in batches:
+            ids = [i for part in _chunks(texts.fillna("").tolist()) for i in own.encode(part)]
+            yield pd.DataFrame({"ids": pd.Series([i.astype(np.int32) for i in ids], dtype=object),
+                                "decoded": pd.Series([own.model.decode(i.tolist()) for i in ids], dtype=object)})
+        own.forget()  # the worker goes on to other stages
+    return both(F.col(text) if isinstance(text, str) else text)
+
+
 def decoded_text(ids: Column | str, model_file: str) -> Column:
     """The text that the ids stand for; null ids give an empty text."""
     @F.pandas_udf("string")
