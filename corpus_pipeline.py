@@ -15,7 +15,7 @@ from tractlens.llm.decontamination import without_items
 from tractlens.llm.language_id import language, learn_dictionaries
 from tractlens.llm.near_duplicates import near_duplicates
 from tractlens.llm.personal_data import redacted
-from tractlens.llm.sentencepiece_bpe import decoded_text, default_model, piece_ids, ship_model
+from tractlens.llm.sentencepiece_bpe import default_model, pieces_and_text, ship_model
 from tractlens.session import fresh_subdir
 
 
@@ -46,10 +46,11 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> Da
 
 def tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Encode the texts and decode them again; ``ids``, their number and the
-    digest of the decoded text come to the columns."""
-    model = ship_model(spark, default_model())
-    return docs.withColumn("ids", piece_ids("text", model)).withColumn("n_tokens", F.size("ids")).withColumn(
-        "decoded_sha256", F.sha2(decoded_text("ids", model), 256))
+    digest of the decoded text come to the columns, in place of any columns
+    of these names."""
+    read = docs.withColumn("_p", pieces_and_text("text", ship_model(spark, default_model())))
+    return read.withColumns({"ids": F.col("_p.ids"), "n_tokens": F.size("_p.ids"),
+                             "decoded_sha256": F.sha2("_p.decoded", 256)}).drop("_p")
 
 
 STAGES = [
