@@ -14,6 +14,7 @@ import random
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -21,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractlens.llm import read_texts
+from tractlens.llm.spans import gaps_between
 
 KINDS = ("email", "ip", "card", "phone")
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -31,9 +33,13 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 #: Words with a digit or ``@``, and those of digits and signs next to them.
 AREA = re.compile(r"(?:[+(]\S*\s)?(?:\S*[0-9@]\S*)(?: \S*[0-9@]\S*)*")
+MARK, OPENING = re.compile(r"[0-9@]"), re.compile(r"[+(]")
 ATOM = re.compile(r"[^\W\d_]+|[0-9]+|\s|.", re.DOTALL)
-#: Atoms (runs of letters or digits, single signs) in the longest segment.
-LONGEST = 16
+#: Atoms (runs of letters or digits, single signs) in the longest segment, and
+#: its characters: mail addresses can't be longer.
+LONGEST, LONGEST_CHARS = 16, 320
+#: Digits of the shortest entity without ``@``.
+LEAST_DIGITS = 7
 #: Score by which a segment must beat its atoms being ordinary text.
 MARGIN = 2.0
 #: Made-up examples that the field is trained on, and passes over them.
@@ -82,7 +88,7 @@ def span_features(span: str, before: str, after: str) -> tuple[int, ...] | None:
     if span[0].isspace() or span[-1].isspace():
         return None
     digits = sum(c.isdigit() for c in span)
-    if digits < 7 and "@" not in span:
+    if digits < LEAST_DIGITS and "@" not in span:
         return None
     compact = re.sub(r"[^0-9]", "", span)
     numeric = re.fullmatch(r"[+(]?[0-9][0-9 ().-]*", span) is not None
@@ -105,14 +111,39 @@ def span_features(span: str, before: str, after: str) -> tuple[int, ...] | None:
         not numeric and "@" not in span)) if holds)
 
 
+def areas(text: str) -> Iterator[re.Match]:
+    """All matches of ``AREA``. Starting from each digit or ``@``, its word and
+    the word before are looked at once, so that time grows with the text and
+    not with the square of its longest word."""
+    end = 0
+    while mark := MARK.search(text, end):
+        start = _word_start(text, mark.start(), end)
+        if start > end:
+            before = _word_start(text, start - 1, end)
+            opening = OPENING.search(text, before, start - 1)
+            start = opening.start() if opening else start
+        match = AREA.match(text, start)
+        yield match
+        end = match.end()
+
+
+def _word_start(text: str, at: int, least: int) -> int:
+    while at > least and not text[at - 1].isspace():
+        at -= 1
+    return at
+
+
 def _segments(area: str) -> tuple[int, list[tuple[int, int, tuple[int, ...]]]]:
     """Number of atoms, and all candidate segments by atom."""
-    edges = [m.start() for m in ATOM.finditer(area)] + [len(area)]
-    n, found = len(edges) - 1, []
+    atoms = ATOM.findall(area)
+    n, found = len(atoms), []
+    edges = [0, *accumulate(map(len, atoms))]
+    digits = [0, *accumulate(sum(map(str.isdigit, a)) for a in atoms)]
+    ats = [0, *accumulate(a == "@" for a in atoms)]
     for j in range(1, n + 1):
         for i in range(max(0, j - LONGEST), j):
             s, e = edges[i], edges[j]
-            if e - s <= 320:
+            if e - s <= LONGEST_CHARS and (digits[j] - digits[i] >= LEAST_DIGITS or ats[j] > ats[i]):
                 features = span_features(area[s:e], area[s - 1:s], area[e:e + 1])
                 if features:
                     found.append((i, j, features))
@@ -200,10 +231,10 @@ def train() -> np.ndarray:
 
 def field_spans(text: str, weights: np.ndarray) -> list[tuple[int, int, str]]:
     """The best segmentation's entities around all digits and ``@``."""
-    found = []
-    for m in AREA.finditer(text):
+    found, kinds = [], {}
+    for m in areas(text):
         area = m[0]
-        if sum(c.isdigit() for c in area) < 7 and "@" not in area:
+        if "@" not in area and sum(map(str.isdigit, area)) < LEAST_DIGITS:
             continue
         n, segments = _segments(area)
         if not segments:
@@ -213,10 +244,12 @@ def field_spans(text: str, weights: np.ndarray) -> list[tuple[int, int, str]]:
             top, way = best[j - 1], None
             while at < len(segments) and segments[at][1] == j:
                 i, _, features = segments[at]
-                scores = weights[:, features].sum(axis=1)
-                k = int(scores.argmax())
-                if best[i] + scores[k] - MARGIN > top:
-                    top, way = best[i] + scores[k] - MARGIN, (i, k)
+                if features not in kinds:
+                    scores = weights[:, features].sum(axis=1)
+                    kinds[features] = int(scores.argmax()), float(scores.max())
+                k, score = kinds[features]
+                if best[i] + score - MARGIN > top:
+                    top, way = best[i] + score - MARGIN, (i, k)
                 at += 1
             best.append(top)
             back.append(way)
@@ -235,8 +268,8 @@ def find_spans(text: str, weights: np.ndarray) -> list[tuple[int, int, str]]:
     """All spans by kind and start: the patterns' and, where they overlap
     none of those, the field's."""
     base = pattern_spans(text)
-    more = [s for s in field_spans(text, weights)
-            if all(s[1] <= a or b <= s[0] for a, b, _ in base)]
+    free = gaps_between(base)
+    more = [s for s in field_spans(text, weights) if free(s[0], s[1])]
     return sorted(base + more, key=lambda s: (KINDS.index(s[2]), s[0]))
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractlens.llm import read_texts
+from tractlens.llm.spans import gaps_between
 
 #: What the patterns find, by kind, and the length from which a find counts.
 #: The length of an assignment is that of the assigned value.
@@ -33,7 +34,7 @@ ALPHABET = string.ascii_letters + string.digits + "+/_=-"
 #: Mean log-likelihood ratio per character from which a string is random.
 THRESHOLD = 0.7
 #: Documents whose words teach what ordinary identifiers look like, and the
-#: characters taken from each; and the random strings that are drawn.
+#: characters taken from each, anywhere in it; and the random strings drawn.
 SAMPLE_TEXTS, SAMPLE_CHARS, RANDOM_STRINGS = 500, 4000, 4000
 
 _CODE = np.full(0x110000, len(ALPHABET), np.int64)
@@ -76,13 +77,16 @@ def likelihood_ratios(ordinary: list[str]) -> np.ndarray:
 def learn_ratios(documents: DataFrame, text: str = "text") -> np.ndarray:
     """Train both models. Ordinary words come from a sample of distinct
     documents without pattern finds, of fixed size and drawn by a hash of the
-    text. An empty table leaves that model uniform."""
-    rows = documents.select(F.col(text).alias("text")).dropna()
-    total = rows.count()
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
-    sample = (rows.where(draw * max(total, 1) < 4 * SAMPLE_TEXTS)
-              .select(F.xxhash64("text").alias("h"),
-                      F.substring("text", 1, SAMPLE_CHARS).alias("text"))
+    text, so copies of a text count once. An empty table leaves that model
+    uniform."""
+    rows = documents.select(F.col(text).alias("text")).dropna() \
+        .withColumn("h", F.xxhash64("text"))
+    distinct = rows.agg(F.approx_count_distinct("h")).first()[0]
+    draw = F.pmod("h", F.lit(1 << 30)) / (1 << 30)
+    spare = F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(0))
+    sample = (rows.where(draw * max(distinct, 1) < 4 * SAMPLE_TEXTS)
+              .select("h", F.substring("text", F.pmod(F.shiftright("h", 30), spare + 1).cast("int") + 1,
+                                       F.lit(SAMPLE_CHARS)).alias("text"))
               .distinct().orderBy("h", "text").limit(SAMPLE_TEXTS))
     texts = [r["text"] for r in sample.collect()]
     return likelihood_ratios([w for t in texts if not pattern_spans(t)
@@ -108,11 +112,11 @@ def random_spans(text: str, ratios: np.ndarray,
                  taken: list[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
     """Strings that are likelier random than ordinary and overlap no span of
     ``taken``."""
-    found = []
+    found, free = [], gaps_between(taken)
     for m in CANDIDATE.finditer(text):
         s, e = m.span()
         if re.search(r"[0-9]", m[0]) and re.search(r"[A-Za-z]", m[0]) \
-                and all(e <= a or b <= s for a, b, _ in taken):
+                and free(s, e):
             codes = _CODE[[ord(c) for c in m[0]]]
             if ratios[codes[:-1], codes[1:]].mean() > THRESHOLD:
                 found.append((s, e, "random"))
