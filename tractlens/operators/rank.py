@@ -23,6 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tractlens.operators.distribution import average_rank, running_totals
 from tractlens.session import shared_dir
 
 POS = "_pos"
@@ -144,13 +145,13 @@ def percent_rank_column(rank: Column, n: Column) -> Column:
     return F.when(n > 1, (rank - 1) / (n - 1)).otherwise(F.lit(0.0))
 
 
-def average_ranks(df: DataFrame, value: str, group: Sequence[str] = ()) -> DataFrame:
+def average_ranks(df: DataFrame, value: str, group: Sequence[str] = (), **also: Column) -> DataFrame:
     """One row per (group, value) with the average rank of that value among
     the non-null values of its group (ties share the mean of their
-    positions) and the tie size ``_t``."""
-    nonnull = df.filter(F.col(value).isNotNull()).select(*group, value)
-    p = with_positions(nonnull, [F.col(value).asc()], group)
-    return p.groupBy(*group, value).agg(
-        ((F.min(POS) + F.max(POS)) / 2 + 1).alias("_avg_rank"),
-        F.count(F.lit(1)).alias("_t"),
-        F.first(SIZE).alias(SIZE))
+    positions), the tie size ``_t``, the group size ``_n`` and the aggregates
+    of ``also`` over the value's rows. Rows are counted per value first, so a
+    very common value is one row of the sort."""
+    counts = df.filter(F.col(value).isNotNull()).groupBy(*group, value).agg(
+        F.count(F.lit(1)).alias("_t"), *[c.alias(name) for name, c in also.items()])
+    return running_totals(counts, value, ["_t"], group).select(
+        *group, value, average_rank("_t").alias("_avg_rank"), "_t", F.col("_all_t").alias(SIZE), *also)

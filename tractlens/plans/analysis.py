@@ -14,6 +14,8 @@ from tractlens.functions.geo import METERS_PER_MILE
 from tractlens.functions.stats import normal_upper_tail
 from tractlens.operators import rank as R
 from tractlens.operators.coverage import greedy_coverage
+from tractlens.operators.distribution import (average_rank, percentile_of, running_totals,
+                                              value_distribution)
 from tractlens.operators.rates import attach_totals, count_if, share, weighted_mean
 from tractlens.operators.spatial import nearest_ellipsoidal, pairs_within
 from tractlens.plans import constants as K
@@ -21,6 +23,7 @@ from tractlens.plans import loads as L
 from tractlens.plans.model import StudyModel
 from tractlens.plans.products import (birthing_targets, latest_year_rows, tract_units)
 from tractlens.plans.study import study_query
+from tractlens.session import shared_dir
 
 # National adult diabetes prevalence (percent) used as the comparison cut.
 NATIONAL_DIABETES_PCT = 11.0
@@ -182,9 +185,7 @@ def mann_whitney_delta(m: StudyModel) -> DataFrame:
     (normal approximation with tie and continuity correction)."""
     rows = _diabetes_with_geo(m).filter(F.col("data_value").isNotNull()) \
         .select("data_value", F.col("is_delta").alias("_g1"))
-    ranks = R.average_ranks(rows, "data_value")
-    c1 = rows.groupBy("data_value").agg(count_if(F.col("_g1")).alias("_c1"))
-    per_value = ranks.join(c1, "data_value")
+    per_value = R.average_ranks(rows, "data_value", _c1=count_if(F.col("_g1")))
     t = F.col("_t").cast("double")
     s = per_value.agg(F.sum("_c1").alias("n1"), F.sum("_t").alias("_nn"),
                       F.sum(F.col("_c1") * F.col("_avg_rank")).alias("_r1"),
@@ -299,14 +300,21 @@ def measure_quintiles(m: StudyModel) -> DataFrame:
 
 @study_query
 def measure_summary_stats(m: StudyModel) -> DataFrame:
-    """Count, mean, standard deviation, extremes and quartiles per measure and year."""
-    v = F.col("data_value")
-    g = m.measures.groupBy("measure_id", "year").agg(
-        F.count(v).alias("n"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("stddev"),
-        F.min(v).alias("min"), F.percentile(v, [0.25, 0.5, 0.75]).alias("_q"), F.max(v).alias("max"))
-    return g.select("measure_id", "year", "n", "mean", "stddev", "min",
-                    F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"),
-                    F.col("_q")[2].alias("p75"), "max")
+    """Count, mean, standard deviation, extremes and quartiles per measure and
+    year, all from the counts of distinct values."""
+    key, v, t = ["measure_id", "year"], F.col("data_value"), F.col("_t")
+    values = value_distribution(m.measures, "data_value", key)
+    g = values.groupBy(*key).agg(
+        F.sum(t).alias("n"), F.try_divide(F.sum(v * t), F.sum(t)).alias("mean"),
+        F.min(v).alias("min"), F.max(v).alias("max"),
+        *[percentile_of("data_value", q / 100).alias(f"p{q}") for q in (25, 50, 75)])
+    means = g.select(*[F.col(k).alias(f"_{k}") for k in key], "mean")
+    # squares of differences from the mean: sums of plain squares lose digits
+    spread = values.join(means, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in key]).groupBy(
+        *[f"_{k}" for k in key]).agg(F.sqrt(F.try_divide(
+            F.sum(t * (v - F.col("mean")) ** 2), F.sum(t) - 1)).alias("stddev"))
+    return g.join(spread, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in key]).select(
+        *key, "n", "mean", "stddev", "min", "p25", "p50", "p75", "max")
 
 
 @study_query
@@ -330,24 +338,40 @@ def approx_distinct_tracts(m: StudyModel, rsd: float = 0.02) -> DataFrame:
 @study_query
 def spearman_matrix(m: StudyModel) -> DataFrame:
     """Rank correlations between vulnerability indicators and health
-    measures; each pair uses its own complete cases."""
+    measures; each pair uses its own complete cases.
+
+    A value's rank depends on the other variable of the pair, as that decides
+    which tracts count. So each distinct value carries its number of tracts
+    per other variable, and one sort gives its ranks for all pairs."""
     wide = _latest_wide(m, K.SPEARMAN_MEASURES, K.SPEARMAN_MEASURES).join(
         m.vulnerability.select("tract_fips", *K.SPEARMAN_VULNERABILITY), "tract_fips", "full")
-    names = list(K.SPEARMAN_MEASURES) + list(K.SPEARMAN_VULNERABILITY)
-    long = wide.select("tract_fips", *[F.col(n).cast("double").alias(n) for n in names]) \
-        .unpivot(["tract_fips"], names, "var", "value").filter(F.col("value").isNotNull())
-    a = long.select("tract_fips", F.col("var").alias("left_var"), F.col("value").alias("lv"))
-    b = long.select("tract_fips", F.col("var").alias("right_var"), F.col("value").alias("rv"))
-    pairs = a.join(b, "tract_fips").filter(F.col("left_var") <= F.col("right_var"))
+    # one narrow row per tract, read by the counts and by the correlations
+    shared_dir(wide.sparkSession)
+    wide = wide.checkpoint(eager=True)
+    names = [*K.SPEARMAN_MEASURES, *K.SPEARMAN_VULNERABILITY]
+    known = [f"_with_{n}" for n in names]
+    long = wide.select("tract_fips", *[F.col(n).cast("double").alias(n) for n in names],
+                       *[F.col(n).isNotNull().cast("long").alias(k) for n, k in zip(names, known)]) \
+        .unpivot(["tract_fips", *known], names, "var", "value").filter(F.col("value").isNotNull())
+    counts = long.groupBy("var", "value").agg(*[F.sum(k).alias(k) for k in known])
+    ranks = running_totals(counts, "value", known, ["var"]).select(
+        "var", "value", F.map_from_arrays(F.array(*map(F.lit, names)),
+                                          F.array(*map(average_rank, known))).alias("ranks"))
+    per_tract = long.select("tract_fips", "var", "value").join(ranks, ["var", "value"]) \
+        .groupBy("tract_fips").agg(F.collect_list(F.struct("var", "ranks")).alias("vars"))
+    # at most one entry per variable and tract
+    pairs = per_tract.select("vars", F.explode("vars").alias("a")).select(
+        "a", F.explode("vars").alias("b")).filter(F.col("a.var") <= F.col("b.var"))
     key = ["left_var", "right_var"]
-    rl = R.average_ranks(pairs, "lv", key).select(*key, "lv", F.col("_avg_rank").alias("_rl"))
-    rr = R.average_ranks(pairs, "rv", key).select(*key, "rv", F.col("_avg_rank").alias("_rr"))
-    ranked = pairs.join(rl, [*key, "lv"]).join(rr, [*key, "rv"])
-    g = ranked.groupBy(*key).agg(
-        F.count(F.lit(1)).alias("n"), F.corr("_rl", "_rr").alias("_rho"),
+    g = pairs.select(F.col("a.var").alias("left_var"), F.col("b.var").alias("right_var"),
+                     F.col("a.ranks")[F.col("b.var")].alias("_rl"),
+                     F.col("b.ranks")[F.col("a.var")].alias("_rr")).groupBy(*key).agg(
+        F.count(F.lit(1)).alias("n"), F.covar_pop("_rl", "_rr").alias("_cov"),
         F.stddev_pop("_rl").alias("_sl"), F.stddev_pop("_rr").alias("_sr"))
+    # corr() fails on a constant side, where the result is null
     rho = F.when((F.col("n") >= 2) & (F.col("_sl") > 0) & (F.col("_sr") > 0),
-                 F.when(F.col("left_var") == F.col("right_var"), F.lit(1.0)).otherwise(F.col("_rho")))
+                 F.when(F.col("left_var") == F.col("right_var"), F.lit(1.0))
+                 .otherwise(F.try_divide(F.col("_cov"), F.col("_sl") * F.col("_sr"))))
     half = g.select(*key, "n", rho.alias("rho"))
     mirror = half.filter(F.col("left_var") != F.col("right_var")).select(
         F.col("right_var").alias("left_var"), F.col("left_var").alias("right_var"), "n", "rho")
