@@ -1,8 +1,10 @@
 import tempfile
 
-from pyspark.sql import functions as F
+import pytest
+from pyspark.errors import StreamingQueryException
 
 from tractlens.plans import loads as L
+from tractlens.sources.keyed_table import KeyedTable
 from tractlens.streaming.measure_ingest import read_measure_table, start_measure_ingest
 
 SCHEMA = ("release string, line_no bigint, stateabbr string, locationid string, year string, "
@@ -47,3 +49,35 @@ def test_late_rows_of_an_earlier_release_still_win(spark):
         q.awaitTermination()
     assert sorted(read_measure_table(spark, f"{base}/fact").collect()) == got
     assert spark.read.parquet(f"{base}/q").count() == 2
+
+
+def test_a_stopped_stream_goes_on_where_it_was(spark, monkeypatch):
+    """The stream fails after a merge is written and before it is recorded."""
+    tracts = spark.createDataFrame([(f"2800100000{i}",) for i in range(5)], "tract_fips string")
+    base = tempfile.mkdtemp(prefix="stream-")
+    landing = f"{base}/landing"
+    for release in ("2023", "2021", "2022"):
+        rows = [_row(release, i, f"2800100000{i % 5}", "2020", f"M{i % 3}", f"{release[-1]}.{i}")
+                for i in range(12)]
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+
+    def run():
+        for q in start_measure_ingest(spark, landing, spark.read.parquet(landing).schema, tracts, f"{base}/fact",
+                                      f"{base}/q", f"{base}/ck", max_files_per_trigger=1, buckets=4):
+            q.awaitTermination()
+
+    merges, update = [], KeyedTable.update
+
+    def update_then_fail(self, arriving, merge):
+        update(self, arriving, merge)
+        merges.append(1)
+        if len(merges) == 2:
+            raise RuntimeError("stopped")
+    monkeypatch.setattr(KeyedTable, "update", update_then_fail)
+    with pytest.raises(StreamingQueryException):
+        run()
+    run()
+    assert len(merges) == 4  # the second is done again
+    got = sorted(read_measure_table(spark, f"{base}/fact", buckets=4).collect())
+    assert got == sorted(L.build_health_measures(spark.read.parquet(landing), tracts).collect())
+    assert {r.release for r in got} == {2021}

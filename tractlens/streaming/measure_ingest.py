@@ -7,18 +7,17 @@ whatever the arrival order, and never drops a row for being late.
 
 Two Structured Streaming queries read the landing folder:
 
-* the **fact** query validates rows, keeps counted ones and aggregates
-  ``min(struct(release, line_no, values))`` per key in Spark's state store
-  (no watermark: a late row can still win). In update mode each
-  micro-batch emits only the keys whose winner changed; ``foreachBatch``
-  writes them into ``<table>/batch_id=<n>``. A key's current row is the
-  smallest emitted row, which ``read_measure_table`` resolves.
+* the **fact** query validates rows, keeps counted ones and merges each
+  micro-batch into a stored table by key. The stored row itself is what later
+  rows are compared with, so the stream keeps no state and needs no
+  watermark. A micro-batch rewrites the buckets of the keys in it: take few
+  large ones rather than many small ones.
 * the **quarantine** query writes rejected rows with their reason into
   ``<quarantine>/batch_id=<n>``.
 
-Both sinks overwrite the folder of their batch id, so a micro-batch that is
-replayed after a failure replaces its own output instead of adding to it;
-the checkpoint folders record progress, so a restart neither loses nor
+The checkpoint folders record progress. A micro-batch that is replayed after a
+failure merges the same rows again, which changes nothing, or overwrites its
+own quarantine folder. So a restart with the same folders neither loses nor
 repeats rows.
 """
 
@@ -30,9 +29,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tractlens.operators.dedupe import first_per_key
 from tractlens.plans.loads import classify_measure_rows
+from tractlens.sources.keyed_table import KeyedTable
 
 KEY = ["tract_fips", "measure_id", "year"]
 VALUES = ["data_value", "low_ci", "high_ci", "total_population"]
+SCHEMA = ("tract_fips string, measure_id string, year int, release int, line_no bigint, "
+          "data_value double, low_ci double, high_ci double, total_population bigint")
 
 
 def _typed(classified: DataFrame) -> DataFrame:
@@ -43,6 +45,24 @@ def _typed(classified: DataFrame) -> DataFrame:
         F.col("_high").alias("high_ci"), F.col("_pop").alias("total_population"), "reason")
 
 
+def _earliest(rows: DataFrame) -> DataFrame:
+    return first_per_key(rows, KEY, ["release", "line_no"], keep=["release", "line_no", *VALUES])
+
+
+def stream_fact(spark: SparkSession, table: str, buckets: int = 64) -> KeyedTable:
+    """The stored fact. ``buckets`` is fixed once rows are written."""
+    return KeyedTable(spark, table, KEY, SCHEMA, buckets)
+
+
+def _merge_into(table: str, buckets: int):
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        arriving = _earliest(batch).persist()  # read to find the buckets, then merged
+        stream_fact(batch.sparkSession, table, buckets).update(
+            arriving, lambda old, new: _earliest(old.unionByName(new)))
+        arriving.unpersist()
+    return merge
+
+
 def _batch_writer(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
@@ -51,8 +71,8 @@ def _batch_writer(path: str):
 
 def start_measure_ingest(spark: SparkSession, landing: str, schema, tracts: DataFrame,
                          table: str, quarantine: str, checkpoints: str,
-                         available_now: bool = True, max_files_per_trigger: int | None = None
-                         ) -> list[StreamingQuery]:
+                         available_now: bool = True, max_files_per_trigger: int | None = None,
+                         buckets: int = 64) -> list[StreamingQuery]:
     """Start the fact and quarantine streams over the landing folder.
 
     ``tracts`` is the static tract key table (column ``tract_fips``).
@@ -64,11 +84,7 @@ def start_measure_ingest(spark: SparkSession, landing: str, schema, tracts: Data
     feed = reader.parquet(landing)
     typed = _typed(classify_measure_rows(feed, tracts))
 
-    counted = typed.filter(F.col("reason").isNull())
-    best = counted.groupBy(*KEY).agg(
-        F.min(F.struct("release", "line_no", *VALUES)).alias("_w"))
-    fact_rows = best.select(*KEY, "_w.release", "_w.line_no", *[f"_w.{v}" for v in VALUES])
-
+    counted = typed.filter(F.col("reason").isNull()).drop("reason")
     rejected = typed.filter(F.col("reason").isNotNull()).select(
         "release", "line_no", F.col("tract_fips").alias("locationid"),
         F.col("measure_id").alias("measureid"), "reason")
@@ -76,17 +92,15 @@ def start_measure_ingest(spark: SparkSession, landing: str, schema, tracts: Data
     def trigger(w):
         return w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
 
-    q1 = trigger(fact_rows.writeStream.outputMode("update")
+    q1 = trigger(counted.writeStream.outputMode("append")
                  .option("checkpointLocation", f"{checkpoints}/fact")
-                 .foreachBatch(_batch_writer(table))).start()
+                 .foreachBatch(_merge_into(table, buckets))).start()
     q2 = trigger(rejected.writeStream.outputMode("append")
                  .option("checkpointLocation", f"{checkpoints}/quarantine")
                  .foreachBatch(_batch_writer(quarantine))).start()
     return [q1, q2]
 
 
-def read_measure_table(spark: SparkSession, table: str) -> DataFrame:
-    """Current fact rows: per key, the smallest row emitted by any batch."""
-    rows = spark.read.parquet(table).drop("batch_id")
-    best = first_per_key(rows, KEY, ["release", "line_no"], keep=["release", "line_no", *VALUES])
-    return best.select(*KEY, *VALUES, "release")
+def read_measure_table(spark: SparkSession, table: str, buckets: int = 64) -> DataFrame:
+    """Current fact rows, one per key."""
+    return stream_fact(spark, table, buckets).read().select(*KEY, *VALUES, "release")
