@@ -5,17 +5,24 @@ The warehouse folder defaults to ``<spark.checkpoint.dir>/tractlens/<id>``
 where ``<id>`` is derived from the input folder, so reruns on the same
 input find their earlier tables. Each step reads the tables written before
 it (not the lineage that built them), which keeps plans short and lets a
-restarted run resume after the last completed table.
+restarted run resume after the last completed table. A table is built anew when
+an input or the code of the rules has changed.
 """
 
 from __future__ import annotations
 
 import hashlib
+import inspect
+from collections.abc import Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tractlens.functions import clean, geo
+from tractlens.operators import dedupe, polygons, rank, rates, spatial
 from tractlens.operators.quality import assert_passed, study_checks
+from tractlens.plans import constants, loads, products
 from tractlens.plans.model import StudyModel
 from tractlens.session import shared_dir
 from tractlens.sources import warehouse as W
@@ -44,6 +51,8 @@ PRODUCT_STEPS = (
     ("county_priority", "county_priority", True),
     ("readmission_by_svi_quintile", "readmission_by_quintile", True),
 )
+#: The modules that decide what the tables hold.
+RULES = (loads, products, constants, clean, geo, dedupe, polygons, rank, rates, spatial)
 QUALITY_TABLE = "data_quality_suite"
 
 
@@ -52,6 +61,11 @@ def default_warehouse(spark: SparkSession, root: str) -> str:
     return f"{shared_dir(spark)}/tractlens/{tag}"
 
 
+def rules_version(modules: Sequence[ModuleType] = RULES) -> str:
+    """Hash of the rules' code: tables written by other rules are rebuilt."""
+    return hashlib.sha256("\0".join(map(inspect.getsource, modules)).encode()).hexdigest()[:16]
+
+
 def _step(spark: SparkSession, model: StudyModel, wh: str, fp: str, name: str,
           attr: str) -> int:
     path, marker = f"{wh}/tables/{name}", f"{wh}/_done/{name}"
@@ -73,7 +87,7 @@ def _step(spark: SparkSession, model: StudyModel, wh: str, fp: str, name: str,
 def run_refresh(spark: SparkSession, root: str, warehouse: str | None = None) -> tuple[DataFrame, str]:
     """Run (or resume) the refresh; returns the summary and the warehouse folder."""
     wh = warehouse or default_warehouse(spark, root)
-    fp = W.input_fingerprint(spark, [table_path(root, t) for t in INPUT_TABLES])
+    fp = f"{W.input_fingerprint(spark, [table_path(root, t) for t in INPUT_TABLES])}-{rules_version()}"
     model = StudyModel(spark, root)
     counts: list[tuple[str, int]] = []
     for name, attr, report in LOAD_STEPS:
