@@ -3,13 +3,14 @@
 import random
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from corpus_pipeline import one_of_each
 from tractlens.llm.components import components
 from tractlens.llm.decontamination import find_items, without_items
 from tractlens.llm.fingerprints import fingerprints, likeness
-from tractlens.llm.near_duplicates import near_duplicates
+from tractlens.llm.near_duplicates import crowd_pairs, near_duplicates
 from tractlens.llm.repeated_passages import remove_repeated
 
 
@@ -63,6 +64,22 @@ def test_near_duplicates_in_a_crowd_of_one_template(spark):
     assert {r["doc_id"]: r["component_id"] for r in rows} == {i: i - i % 2 for i in range(len(texts))}
 
 
+def test_members_of_a_crowd_meet_only_where_their_own_words_agree(spark):
+    """400 sets share 90 of 100 shingles; every fourth has a copy that differs in five."""
+    sets, own = [], iter(range(1000, 10 ** 6))
+    for i in range(400):
+        sets.append({*range(90), *(next(own) for _ in range(10))})
+        if i % 4 == 0:
+            sets.append({*sorted(sets[-1])[:95], *(next(own) for _ in range(5))})
+    near = {(a, b) for b in range(len(sets)) for a in range(b)
+            if 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b])}
+    held = spark.createDataFrame([(i, len(s), bytearray(np.array(sorted(s), np.uint64).tobytes()))
+                                  for i, s in enumerate(sets)], "doc_id long, n long, shingles binary")
+    rows = held.select("doc_id", F.col("doc_id").alias("component"))
+    assert len(near) == 100
+    assert {tuple(r) for r in crowd_pairs(rows, held, 0.9).collect()} == near
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 60)] + [(100, 101), (7, 7)], "a long, b long")
     assert {tuple(r) for r in components(links).collect()} == {

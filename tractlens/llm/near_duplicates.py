@@ -11,15 +11,16 @@ compared with its likeliest neighbour only, which joins most copies; the second
 time only neighbours that are still apart are compared.
 
 Where more classes share a prefix than an order compares, as many documents of one
-template do, classes between two near copies can hide them from each other. All
-classes of such a crowd that are still apart are compared by their full sets.
+template do, classes between two near copies can hide them from each other. Such
+crowded classes that are still apart are looked up by their rarest shingles, which
+finds every similar pair among them.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tractlens.llm import read_texts
@@ -37,10 +38,8 @@ HASHES = 128
 #: similarity. At five, one pair in 3 million at the very limit is missed.
 TOLERANCE = 5
 #: Rows of an order after each row that are its neighbours. Longer runs of rows
-#: with a common prefix are compared as crowds.
+#: with a common prefix are crowds, whose members are looked up by shingles.
 REACH = 4
-#: Shingles that each side of a comparison within a crowd holds at a time.
-BLOCK = 1_000_000
 
 _MULTIPLY = mix(np.arange(1, HASHES + 1, dtype=np.uint64)) | np.uint64(1)
 _ADD = mix(np.arange(1001, HASHES + 1001, dtype=np.uint64))
@@ -183,63 +182,60 @@ def _runs(key: np.ndarray) -> np.ndarray:
     return mix(np.ascontiguousarray(key[:, :LEAST_PREFIX + 1]).view(np.uint64)[:, 0]).view(np.int64)
 
 
-def crowds(members: DataFrame) -> DataFrame:
-    """``doc_id, crowd`` for the members ``run, doc_id, component`` of runs:
-    runs that share a member are one crowd. Runs of one component are left out."""
-    heads = members.groupBy("run").agg(F.min("doc_id").alias("head"), F.min("component").alias("low"),
-                                       F.max("component").alias("high")).where("low < high")
-    return components(members.join(heads, "run").select(F.col("doc_id").alias("a"), F.col("head").alias("b"))) \
-        .toDF("doc_id", "crowd")
+def crowded(members: DataFrame) -> DataFrame:
+    """``doc_id, component`` of the members ``run, doc_id, component`` of runs
+    that hold several components."""
+    mixed = members.groupBy("run").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
+        .where("low < high").select("run")
+    return members.join(mixed, "run", "left_semi").select("doc_id", "component").distinct()
 
 
-def crowd_links(rows: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Links ``a, b`` between the components of each crowd, for ``doc_id,
-    component, crowd, n_shingles``; none is missed.
+def crowd_pairs(rows: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``a < b`` of different components among ``rows`` (``doc_id,
+    component``), with every pair that is similar enough.
 
-    The members outside the crowd's largest component are compared with all
-    members. Both sides are dealt into blocks, and each pair of blocks is a
-    task of its own.
+    All sets are put in one order, rare shingles first. Two similar sets share
+    so many shingles that the first shared one has at least as many after it,
+    in both sets. So only the first shingles of each set are looked up, and
+    documents of one template meet only where their own words agree. Shingles
+    of a single component come before all others, as they show no pair.
     """
-    def compare(key, table):
-        percent = round(similarity * 10_000)
-        tokens = [np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("shingles")]
-        size, ids, component = np.array([len(t) for t in tokens]), *(
-            table.column(c).to_numpy() for c in ("doc_id", "component"))
-        held = table.column("held").to_numpy()
-        names, places = np.unique(np.concatenate(tokens), return_inverse=True)
-        places = np.split(places, np.cumsum(size)[:-1])
-        other = np.flatnonzero(~held)
-        links = []
-        if len(other):
-            flat = np.concatenate([places[i] for i in other])
-            first = np.cumsum(size[other]) - size[other]
-            marked = np.zeros(len(names), np.int32)
-            for i in np.flatnonzero(held):
-                marked[places[i]] = 1
-                common = np.add.reduceat(marked[flat], first, dtype=np.int64)
-                marked[places[i]] = 0
-                near = other[(10_000 * common >= percent * (size[i] + size[other] - common))
-                             & (component[other] != component[i])]
-                # one link to each component is enough
-                links += [(ids[i], ids[j]) for j in near[np.unique(component[near], return_index=True)[1]]]
-        a, b = np.array(links, np.int64).reshape(-1, 2).T
-        return pa.table({"a": a, "b": b})
-
-    parts = rows.groupBy("crowd", "component").agg(F.sum("n_shingles").alias("n"))
-    whole = parts.groupBy("crowd").agg(
-        F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("main")).where("main.n < n").select(
-        "crowd", F.col("main.component").alias("main"), F.ceil(F.col("n") / BLOCK).alias("blocks"),
-        F.ceil((F.col("n") - F.col("main.n")) / BLOCK).alias("held_blocks"))
-    placed = rows.join(whole, "crowd").join(sets.select("doc_id", "shingles"), "doc_id")
-
-    def dealt(held, own, others):
-        return placed.where("component != main" if held else "true").select(
-            "crowd", "doc_id", "component", "shingles", F.lit(held).alias("held"),
-            F.pmod(F.xxhash64("doc_id"), own).alias("own"),
-            F.explode(F.sequence(F.lit(0).cast("long"), F.col(others) - 1)).alias("other"))
-    left = dealt(True, "held_blocks", "blocks").withColumnsRenamed({"own": "x", "other": "y"})
-    right = dealt(False, "blocks", "held_blocks").withColumnsRenamed({"own": "y", "other": "x"})
-    return left.unionByName(right).groupBy("crowd", "x", "y").applyInArrow(compare, "a long, b long")
+    percent = round(similarity * 10_000)
+
+    def unpack(batches):
+        for whole in batches:
+            for at in range(0, whole.num_rows, 256):
+                batch = whole.slice(at, 256)
+                shingles = np.frombuffer(b"".join(batch.column("shingles").to_pylist()), np.int64)
+                row = pa.array(np.repeat(np.arange(batch.num_rows), batch.column("n").to_numpy()))
+                names = ["doc_id", "component", "set", "n"]
+                yield pa.RecordBatch.from_arrays(
+                    [*[batch.column(c).take(row) for c in names], pa.array(shingles)], [*names, "shingle"])
+
+    # rows of one id may have different texts, so the set is part of the key
+    held = sets.join(rows, "doc_id").select(
+        "doc_id", "component", F.xxhash64("shingles").alias("set"), "n", "shingles").mapInArrow(
+        unpack, "doc_id long, component long, set long, n long, shingle long").checkpoint()
+    shared = held.groupBy("shingle", "component").agg(F.count("*").alias("rows")).groupBy("shingle").agg(
+        F.sum("rows").alias("all"), F.max(F.struct("rows", "component")).alias("most")).where(
+        "most.rows < all").select("shingle", "all", F.col("most.component").alias("main"))
+    # shingles of the set from this one on, itself included
+    left = F.row_number().over(Window.partitionBy("doc_id", "set").orderBy(F.desc("all"), F.desc("shingle")))
+    first = held.join(shared, "shingle").withColumn("left", left).where(
+        F.col("left") * 10_000 >= percent * F.col("n")).select(
+        "shingle", "doc_id", "component", "n", "left", "main").checkpoint()
+    # the smaller set of a pair has even more shingles left in proportion
+    small = first.where(F.col("left") * (10_000 + percent) >= 2 * percent * F.col("n"))
+
+    def met(x, y):
+        x, y = x.alias("x"), y.alias("y")
+        return x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component"))
+                      & (F.col("x.n") <= F.col("y.n")) & (F.least("x.left", "y.left") * (10_000 + percent)
+                                                          >= percent * (F.col("x.n") + F.col("y.n")))).select(
+            F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
+    # the members of a shingle's largest component need no comparison with each other
+    return met(small.where("component != main"), first).union(
+        met(small.where("component = main"), first.where("component != main"))).distinct()
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -280,8 +276,7 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
     own = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     sketched = sketches(own, words).checkpoint()
     classes = sketched.where("k1 is not null and doc_id is not null").groupBy("k1", "k2").agg(
-        F.min("doc_id").alias("class"), F.min("signature").alias("signature"),
-        F.min("n_shingles").alias("n_shingles")).checkpoint()
+        F.min("doc_id").alias("class"), F.min("signature").alias("signature")).checkpoint()
 
     def shingles(batches):
         for whole in batches:
@@ -303,7 +298,7 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
         return confirmed(pairs, sets(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()),
                          similarity).checkpoint()
 
-    alone = classes.select(F.col("class").alias("doc_id"), "signature", "n_shingles")
+    alone = classes.select(F.col("class").alias("doc_id"), "signature")
 
     def grouped(joined):
         return alone.join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
@@ -312,16 +307,16 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
     links = linked(candidates(alone.withColumn("component", F.col("doc_id")), similarity, reach=1)
                    .where("b is not null").groupBy("b").agg(F.max(F.struct("orders", -F.col("a"))).alias("best"))
                    .select((-F.col("best.col2")).alias("a"), "b"))
-    found = candidates(grouped(components(links)).drop("n_shingles"), similarity).checkpoint()
+    found = candidates(grouped(components(links)), similarity).checkpoint()
     links = links.union(linked(found.where("b is not null")))
     final = components(links)
-    now = grouped(final).drop("signature")
-    crowded = crowds(found.where("b is null").select("run", F.col("a").alias("doc_id")).join(
-        now.drop("n_shingles"), "doc_id"))
-    rows = now.join(crowded, "doc_id").checkpoint()
+    now = grouped(final).select("doc_id", "component")
+    rows = crowded(found.where("b is null").select("run", F.col("a").alias("doc_id")).join(now, "doc_id")).checkpoint()
     if not rows.isEmpty():
-        more = crowd_links(rows, sets(rows.select("doc_id").distinct()), similarity).checkpoint()
-        final = components(links.union(more))
+        held = sets(rows.select("doc_id").distinct())
+        more = confirmed(crowd_pairs(rows, held, similarity).checkpoint(), held, similarity).checkpoint()
+        if not more.isEmpty():
+            final = components(links.union(more))
     groups = classes.join(final, F.col("class") == F.col("node"), "left").select(
         "k1", "k2", F.coalesce("component", "class").alias("component"))
     return sketched.drop("signature").join(groups, ["k1", "k2"], "left").select(
