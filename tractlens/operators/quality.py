@@ -79,26 +79,38 @@ def key_profile(df: DataFrame, key: list[str], table: str) -> DataFrame:
                     "n_repeated_keys", (F.col("n_rows") - F.col("_d")).alias("n_exact_repeats"))
 
 
+def fact_checks(fact: DataFrame, geo: DataFrame, dim: DataFrame) -> DataFrame:
+    """All checks of the measure fact, from one pass over it."""
+    tracts = geo.select("tract_fips", F.lit(True).alias("_tract")).distinct()
+    measures = dim.filter(F.col("source") == "PLACES").groupBy("measure_id").agg(
+        F.count(F.lit(1)).alias("_measure"), F.max(F.col("unit") == "percent").alias("_percent"))
+    v = F.col("data_value")
+    counts = {
+        "fact_orphan_tract": (F.count(F.when(F.col("_tract").isNull(), 1)), 0),
+        "fact_orphan_measure": (F.count(F.when(F.col("_measure").isNull(), 1)), 0),
+        "percent_out_of_range": (F.count(F.when(F.col("_percent") & ((v < 0) | (v > 100)), 1)), 0),
+        "distinct_years": (F.countDistinct("year"), None),
+        "rows_fact": (F.count(F.lit(1)), None),
+    }
+    one = fact.join(tracts, "tract_fips", "left").join(measures, "measure_id", "left").agg(
+        *[count.alias(name) for name, (count, _) in counts.items()])
+    rows = one.select(F.explode(F.array(*[
+        F.struct(F.lit(name).alias("check_name"), F.col(name).alias("bad_rows"),
+                 F.lit(expected).cast("bigint").alias("expected"))
+        for name, (_, expected) in counts.items()])).alias("r")).select("r.*")
+    return rows.withColumn("passed", F.col("bad_rows") == F.col("expected"))
+
+
 def study_checks(m) -> DataFrame:
     """The study's load gate over the modelled tables."""
-    geo, fact = m.geography, m.measures
-    dim = m.measure_dim
-    pct_ids = dim.filter((F.col("unit") == "percent") & (F.col("source") == "PLACES")) \
-        .select("measure_id").distinct()
+    geo = m.geography
     rpl = m.vulnerability_long.filter(F.col("measure_id").startswith("rpl_"))
-    v = F.col("data_value")
     return suite([
         check("geo_key_bad", geo, 0, F.col("tract_fips").isNull() | (F.length("tract_fips") != 11)),
-        check("fact_orphan_tract", orphans(fact, geo, "tract_fips"), 0),
-        check("fact_orphan_measure",
-              orphans(fact, dim.filter(F.col("source") == "PLACES"), "measure_id"), 0),
-        check("percent_out_of_range", fact.join(pct_ids, "measure_id", "left_semi"), 0,
-              (v < 0) | (v > 100)),
+        fact_checks(m.measures, geo, m.measure_dim),
         check("svi_out_of_range", rpl, 0, (F.col("value") < 0) | (F.col("value") > 1)),
         value_check("distinct_counties", F.countDistinct("county_fips"), geo),
-        value_check("distinct_years", F.countDistinct("year"), fact),
         value_check("suppressed_imr", F.count(F.when(F.col("imr_per_1000").isNull(), 1)), m.infant),
         value_check("facility_no_point", F.count(F.when(F.col("lat").isNull(), 1)), m.hospitals),
         value_check("rows_geography", F.count(F.lit(1)), geo),
-        value_check("rows_fact", F.count(F.lit(1)), fact),
     ])
