@@ -21,7 +21,7 @@ def test_tasks_grow_with_the_table(spark, small_tasks):
 
 def test_loads_group_in_tasks_of_bounded_size(spark, sf0001, small_tasks):
     """One shuffle deals the rows, in as many tasks as the table needs."""
-    for name, source in (("measures", "health_measures"),):
+    for name, source in (("measures", "health_measures"), ("survey", "survey_estimates")):
         rows = tables.read_table(spark, sf0001, source).count()
         assert rows > 1000
         assert getattr(StudyModel(spark, sf0001), name).rdd.getNumPartitions() == -(-rows // 100)
