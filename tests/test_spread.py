@@ -2,6 +2,7 @@
 
 import pytest
 
+from tractlens.operators.quality import key_profile
 from tractlens.plans.model import StudyModel
 from tractlens.sources import tables
 
@@ -19,6 +20,13 @@ def test_tasks_grow_with_the_table(spark, small_tasks):
     assert tables.spread(rows.limit(100), "k").rdd.getNumPartitions() == 1
 
 
+def test_key_profile_of_many_tasks(spark, small_tasks):
+    rows = spark.range(1000).selectExpr("if(id < 10, null, id % 600) as k", "id % 900 as v", "array(1.5D) as a")
+    row = key_profile(rows, ["k"], "t").first()
+    whole = {(None if i < 10 else i % 600, i % 900) for i in range(1000)}
+    assert tuple(row) == ("t", 1000, 10, 600, 390, 1000 - len(whole))
+
+
 def test_loads_group_in_tasks_of_bounded_size(spark, sf0001, small_tasks):
     """One shuffle deals the rows, in as many tasks as the table needs."""
     for name, source in (("measures", "health_measures"), ("survey", "survey_estimates")):

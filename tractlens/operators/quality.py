@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tractlens.sources.tables import spread
+
 
 class QualityGateError(RuntimeError):
     """A check with an expected value failed."""
@@ -67,11 +69,13 @@ def key_profile(df: DataFrame, key: list[str], table: str) -> DataFrame:
     for k in key:
         c = F.col(k).isNull()
         any_null = c if any_null is None else any_null | c
-    per_key = df.filter(~any_null).groupBy(*key).agg(F.count(F.lit(1)).alias("_c")).agg(
+    per_key = spread(df.select(*key), *key).filter(~any_null).groupBy(*key).agg(F.count(F.lit(1)).alias("_c")).agg(
         F.count(F.lit(1)).alias("n_keys"), F.count(F.when(F.col("_c") > 1, 1)).alias("n_repeated_keys"))
+    # whole rows are dealt by the columns whose equality is plain
+    flat = [f.name for f in df.schema if f.dataType.typeName() not in ("struct", "array", "double", "float")]
     totals = df.agg(F.count(F.lit(1)).alias("n_rows"),
                     F.count(F.when(any_null, 1)).alias("n_null_key"))
-    distinct_rows = df.distinct().agg(F.count(F.lit(1)).alias("_d"))
+    distinct_rows = spread(df, *flat).distinct().agg(F.count(F.lit(1)).alias("_d"))
     one = F.lit(1)
     j = (totals.withColumn("_one", one).join(per_key.withColumn("_one", one), "_one")
          .join(distinct_rows.withColumn("_one", one), "_one"))
