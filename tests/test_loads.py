@@ -153,3 +153,15 @@ def test_geography_centroid_population_and_ring_pruning(spark, tmp_path):
     assert "rings" not in plan
     assert "rings" in geo.select("cent_lat")._jdf.queryExecution().executedPlan().toString()
     assert sorted(light.collect()) == sorted(geo.select("tract_fips", "region", "total_population").collect())
+
+
+def test_measure_names_come_from_the_first_counted_line(spark):
+    """The earliest release wins, then a missing line number, then the smallest."""
+    rows = [("A", 2021, 5, "late line", None), ("A", 2021, 3, "first line", None), ("A", 2020, 1, "bad", "bad_value"),
+            ("A", 2022, 1, "late release", None), ("B", 2021, 1, "one", None), ("B", 2021, None, "unnumbered", None),
+            ("B", 2021, 2, "unnumbered", None)]
+    classified = spark.createDataFrame(
+        rows, "measureid string, _release int, line_no bigint, measure string, reason string").selectExpr(
+        "*", "measure as short_question_text", "'Prevention' as category")
+    dim = L.build_measure_dim(classified).where("source = 'PLACES'")
+    assert {r["measure_id"]: r["measure_name"] for r in dim.collect()} == {"A": "first line", "B": "unnumbered"}

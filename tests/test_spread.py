@@ -33,3 +33,28 @@ def test_loads_group_in_tasks_of_bounded_size(spark, sf0001, small_tasks):
         rows = tables.read_table(spark, sf0001, source).count()
         assert rows > 1000
         assert getattr(StudyModel(spark, sf0001), name).rdd.getNumPartitions() == -(-rows // 100)
+
+
+def test_large_tables_are_shuffled_once(spark, tmp_path, monkeypatch):
+    """The tract lookup keeps the dealt rows where they are, whatever Spark's own number of partitions."""
+    monkeypatch.setattr(tables, "ROWS_PER_TASK", 300)
+    tract = "concat('28001', lpad(id % 100, 6, '0'))"
+    spark.range(90).selectExpr(f"{tract} as geoid").write.parquet(f"{tmp_path}/tract_shapes.parquet")
+    spark.range(1000).selectExpr(
+        f"concat('1400000US', {tract}) as geoid", "string(id % 7) as variable", "'' as label",
+        "string(id) as estimate", "'1' as moe").write.parquet(f"{tmp_path}/survey_estimates.parquet")
+    names = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.shuffle.partitions")
+    before = [spark.conf.get(name) for name in names]
+    try:
+        for name, value in zip(names, ("-1", "50")):
+            spark.conf.set(name, value)
+        survey = StudyModel(spark, str(tmp_path)).survey
+        plan = survey._jdf.queryExecution().executedPlan().toString()
+        rows = survey.select("tract_fips", "variable").collect()
+    finally:
+        for name, value in zip(names, before):
+            spark.conf.set(name, value)
+    assert plan.count("Exchange hashpartitioning") == 2  # the rows and the tract keys
+    assert "SortMergeJoin" not in plan
+    assert sorted(map(tuple, rows)) == sorted(
+        {(f"28001{i % 100:06}", str(i % 7)) for i in range(1000) if i % 100 < 90})
