@@ -44,6 +44,18 @@ def test_measure_load_rules(spark):
     assert c.data_value == 70.5 and c.release == 2023
 
 
+def test_latest_year_counts_the_rows_of_the_fact_only(spark):
+    feed, tracts = _feed(spark)
+    t = "28001000000"
+    more = [("2030", 1, "MS", "99999999999", "2028", "OBESITY", "o", "Obesity", "c", "30", None, None, None),
+            ("2030", 2, "MS", None, "2028", "OBESITY", "o", "Obesity", "c", "30", None, None, None),
+            ("2030", 3, "MS", t, "2028", "OBESITY", "o", "Obesity", "c", "**", None, None, None),
+            ("2030", 4, "MS", t, "2028", None, "o", "Obesity", "c", "30", None, None, None)]
+    feed = feed.union(spark.createDataFrame(more, HM))
+    assert [tuple(r) for r in L.latest_measure_year(feed, tracts).collect()] == [(2021,)]
+    assert [tuple(r) for r in L.latest_measure_year(feed.limit(0), tracts).collect()] == [(None,)]
+
+
 def test_merge_release_is_idempotent_and_earliest_wins(spark):
     feed, tracts = _feed(spark)
     classified = L.classify_measure_rows(feed, tracts)

@@ -29,6 +29,13 @@ def test_risk_index(spark):
         "t3": (None, None, None, 30.0, 15.0, 0.0, 25.0, 25.0, 1)}
 
 
+def test_latest_year_of_an_empty_or_yearless_fact(spark):
+    fact = spark.createDataFrame([("t1", None), ("t2", 2021), ("t2", 2022), ("t3", 2022)], "tract_fips string, year int")
+    assert sorted(r.tract_fips for r in P.latest_year_rows(fact).collect()) == ["t2", "t3"]
+    assert P.latest_year_rows(fact.where("year is null")).count() == 0
+    assert P.latest_year_rows(fact.where("false")).count() == 0
+
+
 def test_drive_time(spark):
     # a degree of the equator is 111,319.49 m, or 69.171 miles
     tracts = spark.createDataFrame([("near", 0.0, 0.2), ("far", 0.0, 0.5), ("between two", 0.0, 1.0),

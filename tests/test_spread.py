@@ -4,6 +4,7 @@ import pytest
 
 from tractlens.operators.quality import key_profile
 from tractlens.plans.model import StudyModel
+from tractlens.plans.products import latest_year_rows
 from tractlens.sources import tables
 
 
@@ -58,3 +59,14 @@ def test_large_tables_are_shuffled_once(spark, tmp_path, monkeypatch):
     assert "SortMergeJoin" not in plan
     assert sorted(map(tuple, rows)) == sorted(
         {(f"28001{i % 100:06}", str(i % 7)) for i in range(1000) if i % 100 < 90})
+
+
+def test_risk_index_deals_only_the_rows_it_scores(spark, sf0001, small_tasks):
+    """The year and the measures are filtered before the feed is dealt by tract."""
+    model = StudyModel(spark, sf0001)
+    rows = latest_year_rows(model.measures, model.latest_measure_year).filter("measure_id = 'DIABETES'")
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    dealt = plan.split("RepartitionByExpression [locationid")
+    assert len(dealt) == 2  # once, and not for the latest year
+    below = dealt[1].split("Relation [")[0]
+    assert "= scalar-subquery" in below and "= DIABETES" in below

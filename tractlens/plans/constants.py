maternal_risk_index: filter the feed by year and measure before its shuffle

Symptom: maternal_risk_index shuffled 3.6 MB over 0.3 million feed rows and 212.1 MB over 3.2 million, 59 times as much for ten times the rows.
Evidence: the feed was dealt by tract twice, once with all its rows only to find the latest year (63 MB) and once with all years and measures (134 MB), because the semi join on the year stayed above the tract lookup.
Fix: the year is now a scalar comparison that Spark moves down to the scan, together with a filter on the eight measures of the index. The latest year is taken per tract before the tracts are looked up. Other queries over the latest year use the same filter.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 562 -> 511 s, shuffle 2.13 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.54 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 340 -> 339 MB; at 6 GB of input CPU 3090 -> 1470 s, shuffle 13.05 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 3.16 -> 3.25 GB, longest task 24 -> 15 s, peak JVM execution memory of a task 671 -> 394 MB; with hot keys, at 1 GB of input CPU 923 -> 617 s, shuffle 2.16 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.59 GB, longest task 23 -> 14 s, peak JVM execution memory of a task 472 -> 379 MB.

@@ -54,6 +54,7 @@ SURVEY_YEAR = 2023
 # Health measures used by the products.
 RISK_PRE_EXISTING = ("DIABETES", "BPHIGH", "OBESITY", "CSMOKING")
 RISK_MENTAL = ("DEPRESSION", "MHLTH")
+RISK_ACCESS = ("ACCESS2", "LACKTRPT")
 TREND_MEASURES = ("DIABETES", "CSMOKING", "DEPRESSION", "OBESITY", "BPHIGH")
 DOSE_MEASURES = ("DIABETES", "BPHIGH", "OBESITY", "CSMOKING", "DEPRESSION", "ACCESS2", "CHECKUP")
 PIVOT_MEASURES = ("DIABETES", "BPHIGH", "OBESITY", "CSMOKING", "DEPRESSION", "MHLTH",

@@ -94,13 +94,11 @@ def surrogate_keys(df: DataFrame, natural_key: str, out: str = "sk") -> DataFram
 MEASURE_REASONS = ("null_measure", "bad_value", "bad_year", "unknown_tract")
 
 
-def classify_measure_rows(health_measures: DataFrame, tracts: DataFrame) -> DataFrame:
-    """Every feed row with its typed fields and ``reason`` (null when the
-    row counts, else the first failed rule)."""
-    known = tracts.select(F.col("tract_fips").alias("_known"))
+def typed_measure_rows(health_measures: DataFrame) -> DataFrame:
+    """Every feed row with its typed fields."""
     # a release holds the data of two years before it
     year = F.when(F.col("year").isNull(), parse_integer("release") - 2).otherwise(parse_integer("year"))
-    typed = health_measures.select(
+    return health_measures.select(
         "release", "line_no", "locationid", "measureid", "data_value",
         "measure", "short_question_text", "category",
         parse_number("data_value").alias("_value"),
@@ -109,11 +107,22 @@ def classify_measure_rows(health_measures: DataFrame, tracts: DataFrame) -> Data
         parse_number("high_confidence_limit").alias("_high"),
         parse_number("totalpopulation").cast("bigint").alias("_pop"),
         parse_integer("release").alias("_release"))
+
+
+def measure_row_fault() -> Column:
+    """First rule that a typed feed row fails by itself, null if none."""
+    return (F.when(F.col("measureid").isNull(), "null_measure")
+            .when(F.col("_value").isNull(), "bad_value")
+            .when(F.col("_year").isNull(), "bad_year"))
+
+
+def classify_measure_rows(health_measures: DataFrame, tracts: DataFrame) -> DataFrame:
+    """Every feed row with its typed fields and ``reason`` (null when the
+    row counts, else the first failed rule)."""
+    known = tracts.select(F.col("tract_fips").alias("_known"))
+    typed = typed_measure_rows(health_measures)
     flagged = typed.join(known, typed["locationid"] == known["_known"], "left")
-    reason = (F.when(F.col("measureid").isNull(), "null_measure")
-              .when(F.col("_value").isNull(), "bad_value")
-              .when(F.col("_year").isNull(), "bad_year")
-              .when(F.col("_known").isNull(), "unknown_tract"))
+    reason = measure_row_fault().when(F.col("_known").isNull(), "unknown_tract")
     return flagged.withColumn("reason", reason).drop("_known")
 
 
@@ -141,6 +150,17 @@ def build_health_measures(health_measures: DataFrame, tracts: DataFrame) -> Data
     return dedupe_measure_rows(measure_rows_counted(classify_measure_rows(health_measures, tracts)))
 
 
+def latest_measure_year(health_measures: DataFrame, tracts: DataFrame) -> DataFrame:
+    """One row with the latest year of the measure fact, over all measures.
+
+    The feed becomes one row per tract before the tracts are looked up, so it
+    is not shuffled for a single number.
+    """
+    per_tract = typed_measure_rows(health_measures).filter(measure_row_fault().isNull()) \
+        .groupBy(F.col("locationid").alias("tract_fips")).agg(F.max("_year").alias("year"))
+    return per_tract.join(tracts, "tract_fips", "left_semi").agg(F.max("year").alias("year"))
+
+
 def quarantine_measure_rows(classified: DataFrame) -> DataFrame:
     """Rows the measure load does not count, with the first failed rule."""
     return classified.filter(F.col("reason").isNotNull()).select(

@@ -13,6 +13,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tractlens.operators.dedupe import with_file_order
 from tractlens.plans import loads as L
@@ -82,6 +83,14 @@ class StudyModel:
         return self._get("load_health_measures", lambda: L.dedupe_measure_rows(
             L.measure_rows_counted(self.dealt_measure_rows)))
 
+    @cached_property
+    def latest_measure_year(self) -> DataFrame:
+        """One row with the latest year of the measure fact."""
+        stored = self._stored("load_health_measures")
+        if stored is not None:
+            return stored.agg(F.max("year").alias("year"))
+        return L.latest_measure_year(self.raw("health_measures"), self.tracts)
+
     @cached_property
     def measure_dim(self) -> DataFrame:
         return self._get("measure_dim", lambda: L.build_measure_dim(self.dealt_measure_rows))
@@ -142,7 +151,7 @@ class StudyModel:
     @cached_property
     def risk_index(self) -> DataFrame:
         return self._get("maternal_risk_index", lambda: P.build_risk_index(
-            self.measures, self.geography, self.vulnerability))
+            self.measures, self.geography, self.vulnerability, self.latest_measure_year))
 
     @cached_property
     def drive_time(self) -> DataFrame:

@@ -24,18 +24,26 @@ from tractlens.operators.spatial import nearest_planar
 from tractlens.plans import constants as K
 
 
-def latest_year_rows(fact: DataFrame) -> DataFrame:
-    """Rows of the latest year over the whole fact (all measures)."""
-    latest = fact.agg(F.max("year").alias("_latest"))
-    return fact.join(F.broadcast(latest), F.col("year") == F.col("_latest"), "left_semi")
+def latest_year_rows(fact: DataFrame, latest: DataFrame | None = None) -> DataFrame:
+    """Rows of the latest year over the whole fact (all measures).
 
+    ``latest`` is one row with that year, if there is a cheaper way to it than
+    the fact. As a plain comparison the filter moves below the fact's joins and
+    shuffles, down to the scan.
+    """
+    latest = fact.agg(F.max("year")) if latest is None else latest
+    return fact.filter(F.col("year") == latest.scalar())
 
-def build_risk_index(fact: DataFrame, geography: DataFrame, vulnerability: DataFrame) -> DataFrame:
+
+def build_risk_index(fact: DataFrame, geography: DataFrame, vulnerability: DataFrame,
+                     latest: DataFrame | None = None) -> DataFrame:
     """Maternal risk index: pre-existing conditions, mental health, access
     and structural vulnerability, each min-max scaled to 0-100 over the
     scored tracts, averaged into ``mri`` and bucketed into quintiles."""
     m, v = F.col("measure_id"), F.col("data_value")
-    per_tract = latest_year_rows(fact).groupBy("tract_fips").agg(
+    # a tract with none of these measures has no score
+    used = latest_year_rows(fact, latest).filter(m.isin(*K.RISK_PRE_EXISTING, *K.RISK_MENTAL, *K.RISK_ACCESS))
+    per_tract = used.groupBy("tract_fips").agg(
         F.avg(F.when(m.isin(*K.RISK_PRE_EXISTING), v)).alias("pre_existing_avg"),
         F.avg(F.when(m.isin(*K.RISK_MENTAL), v)).alias("mental_health_avg"),
         F.max(F.when(m == "ACCESS2", v)).alias("access2"),
