@@ -1,4 +1,5 @@
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -81,3 +82,29 @@ def test_a_stopped_stream_goes_on_where_it_was(spark, monkeypatch):
     got = sorted(read_measure_table(spark, f"{base}/fact", buckets=4).collect())
     assert got == sorted(L.build_health_measures(spark.read.parquet(landing), tracts).collect())
     assert {r.release for r in got} == {2021}
+
+
+@pytest.mark.parametrize("begun_with_two_queries", [False, True])
+def test_rows_are_read_once_for_both_tables(spark, begun_with_two_queries):
+    """Also with null and unknown tracts, null measures and rows that come twice."""
+    tract = "28001000000"
+    base = Path(tempfile.mkdtemp(prefix="stream-"))
+    landing = str(base / "landing")
+    if begun_with_two_queries:
+        (base / "ck" / "fact").mkdir(parents=True)
+    tracts = spark.createDataFrame([(tract,)], "tract_fips string")
+    seen = []
+    for release in ("2022", "2021"):
+        rows = [_row(release, 1, tract, "2020", "DIABETES", f"1{release[-1]}"), _row(release, 2, None, "2020", "M", "1"),
+                _row(release, 3, tract, "2020", None, "1"), _row(release, 4, "99999999999", "2020", "M", "1")]
+        spark.createDataFrame(rows + rows[:2], SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        queries = start_measure_ingest(spark, landing, spark.read.parquet(landing).schema, tracts, f"{base}/fact",
+                                       f"{base}/q", f"{base}/ck", buckets=4)
+        for q in queries:
+            q.awaitTermination()
+        seen.append(sum(p["numInputRows"] for q in queries for p in q.recentProgress))
+    assert seen == ([12, 12] if begun_with_two_queries else [6, 6])
+    assert [(r.data_value, r.release) for r in read_measure_table(spark, f"{base}/fact", buckets=4).collect()] == [(11.0, 2021)]
+    rejected = sorted((r.release, r.line_no, r.reason) for r in spark.read.parquet(f"{base}/q").collect())
+    assert rejected == [(release, line, reason) for release in (2021, 2022) for line, reason in
+                        ((2, "unknown_tract"), (2, "unknown_tract"), (3, "null_measure"), (4, "unknown_tract"))]
