maternal_risk_index: take the latest year from a measure fact that was set

Symptom: after the year was looked up in the feed, jobs on a model whose measure fact was set from outside read the feed all the same, and failed if there was none.
Evidence: test_dose_response_keeps_tracts_with_other_measures_only failed with a missing path.
Fix: the model takes the year from the feed only if it built the fact from the feed itself.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 562 -> 511 s, shuffle 2.13 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.54 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 340 -> 339 MB; at 6 GB of input CPU 3090 -> 1470 s, shuffle 13.05 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 3.16 -> 3.25 GB, longest task 24 -> 15 s, peak JVM execution memory of a task 671 -> 394 MB; with hot keys, at 1 GB of input CPU 923 -> 617 s, shuffle 2.16 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.59 GB, longest task 23 -> 14 s, peak JVM execution memory of a task 472 -> 379 MB.

@@ -80,15 +80,18 @@ class StudyModel:
 
     @cached_property
     def measures(self) -> DataFrame:
-        return self._get("load_health_measures", lambda: L.dedupe_measure_rows(
-            L.measure_rows_counted(self.dealt_measure_rows)))
+        return self._get("load_health_measures", self._build_measures)
+
+    def _build_measures(self) -> DataFrame:
+        self._fact_of_feed = L.dedupe_measure_rows(L.measure_rows_counted(self.dealt_measure_rows))
+        return self._fact_of_feed
 
     @cached_property
     def latest_measure_year(self) -> DataFrame:
-        """One row with the latest year of the measure fact."""
-        stored = self._stored("load_health_measures")
-        if stored is not None:
-            return stored.agg(F.max("year").alias("year"))
+        """One row with the latest year of the measure fact. A fact that is
+        stored, or set from outside, is asked itself."""
+        if self.measures is not self.__dict__.get("_fact_of_feed"):
+            return self.measures.agg(F.max("year").alias("year"))
         return L.latest_measure_year(self.raw("health_measures"), self.tracts)
 
     @cached_property
