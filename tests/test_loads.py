@@ -56,6 +56,24 @@ def test_latest_year_counts_the_rows_of_the_fact_only(spark):
     assert [tuple(r) for r in L.latest_measure_year(feed.limit(0), tracts).collect()] == [(None,)]
 
 
+def test_first_release_of_a_measure_is_one_that_counts(spark):
+    """A missing release comes first; one without a usable row doesn't count."""
+    t = "28001000000"
+    rows = [(release, line, "MS", tract, "2020", measure, f"{measure} {release}", "s", "c", value, None, None, None)
+            for release, line, tract, measure, value in [
+                ("2021", 1, t, "BINGE", "**"), ("2021", 2, "99999999999", "BINGE", "1"), ("2022", 3, t, "BINGE", "2"),
+                ("2023", 4, t, "BINGE", "3"), ("2021", 5, t, "SLEEP", "4"), (None, 6, t, "SLEEP", "5"),
+                ("2021", 7, t, None, "6")]]
+    typed, tracts = L.typed_measure_rows(spark.createDataFrame(rows, HM)), spark.createDataFrame([(t,)], "tract_fips string")
+    classified = L.classify_typed_rows(typed, tracts)
+    fact = L.dedupe_measure_rows(L.measure_rows_counted(classified))
+    few = L.rows_of_first_release(typed, fact)
+    assert sorted(r.line_no for r in few.collect()) == [3, 6]
+    whole, part = (sorted(map(str, L.build_measure_dim(c).collect())) for c in (
+        classified, L.classify_typed_rows(few, tracts)))
+    assert whole == part
+
+
 def test_merge_release_is_idempotent_and_earliest_wins(spark):
     feed, tracts = _feed(spark)
     classified = L.classify_measure_rows(feed, tracts)

@@ -2,6 +2,7 @@
 
 import pytest
 
+from tractlens.operators.quality import fact_checks
 from tractlens.plans import analysis as A
 from tractlens.plans.model import StudyModel
 
@@ -58,3 +59,25 @@ def test_dose_response_keeps_tracts_with_other_measures_only(spark, model):
     rows = {r["svi_quintile"]: r for r in A.dose_response_svi(spark, "", model=model).collect()}
     assert {k: (r["tracts"], r["population"]) for k, r in rows.items()} == {1: (1, 100), 2: (1, 300)}
     assert rows[1]["diabetes"] == 8.0
+
+
+def test_fact_checks_count_every_row(spark):
+    """Also rows without a tract, measure or year; none of them is shuffled by itself."""
+    fact = spark.createDataFrame(
+        [("t1", "M", 2020, 5.0), ("t1", "M", 2021, 101.0), ("t1", "COUNT", 2021, 101.0), ("t1", "other", 2021, -1.0),
+         ("gone", "M", 2021, -1.0), ("gone", None, 2021, 5.0), (None, "M", None, None)],
+        "tract_fips string, measure_id string, year int, data_value double")
+    geo = spark.createDataFrame([("t1",), ("t1",), ("t2",)], "tract_fips string")
+    dim = spark.createDataFrame([("PLACES", "M", "percent"), ("PLACES", "COUNT", "count"), ("ACS", "other", "percent")],
+                                "source string, measure_id string, unit string")
+
+    def counts(rows):
+        return {r.check_name: (r.bad_rows, r.expected, r.passed) for r in fact_checks(rows, geo, dim).collect()}
+    assert counts(fact) == {
+        "fact_orphan_tract": (3, 0, False), "fact_orphan_measure": (2, 0, False), "percent_out_of_range": (2, 0, False),
+        "distinct_years": (2, None, None), "rows_fact": (7, None, None)}
+    assert counts(fact.where("false")) == {
+        "fact_orphan_tract": (0, 0, True), "fact_orphan_measure": (0, 0, True), "percent_out_of_range": (0, 0, True),
+        "distinct_years": (0, None, None), "rows_fact": (0, None, None)}
+    plan = fact_checks(fact, geo, dim)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("LeftOuter, (tract_fips") < plan.index("Aggregate [tract_fips") < plan.index("LeftOuter, (measure_id")

@@ -3,6 +3,7 @@
 import pytest
 
 from tractlens.operators.quality import key_profile
+from tractlens.plans.loads import rows_of_first_release, typed_measure_rows
 from tractlens.plans.model import StudyModel
 from tractlens.plans.products import latest_year_rows
 from tractlens.sources import tables
@@ -70,3 +71,15 @@ def test_risk_index_deals_only_the_rows_it_scores(spark, sf0001, small_tasks):
     assert len(dealt) == 2  # once, and not for the latest year
     below = dealt[1].split("Relation [")[0]
     assert "= scalar-subquery" in below and "= DIABETES" in below
+
+
+def test_measure_names_come_from_a_part_of_the_feed(spark, sf0001, tmp_path, small_tasks):
+    """Once the fact is written, only the first release of each measure is dealt by tract."""
+    StudyModel(spark, sf0001).measures.write.parquet(str(tmp_path / "fact"))
+    model = StudyModel(spark, sf0001, stored={"load_health_measures": str(tmp_path / "fact")})
+    from_feed = StudyModel(spark, sf0001).measure_dim
+    assert sorted(map(str, model.measure_dim.collect())) == sorted(map(str, from_feed.collect()))
+    feed = tables.read_table(spark, sf0001, "health_measures").count()
+    rows, _ = model.dealt("health_measures", "locationid", lambda raw: rows_of_first_release(
+        typed_measure_rows(raw), model.measures))
+    assert 0 < rows.count() < feed / 2

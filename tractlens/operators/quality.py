refresh_all: shuffle fewer and smaller rows for the measure tables and the gate

Symptom: a refresh of 0.09 GB of input shuffled 421 MB.
Evidence: 152 MB were all feed rows with their texts, dealt by tract only to name some 30 measures; 134 MB were the feed as text for the measure fact; 47 MB were the whole fact, to look up its tracts in the quality gate.
Fix: once the fact is written, measures are named from the feed rows of each measure's first release. Feed rows are typed before they are dealt. The gate counts the fact per tract and year before it looks up the tracts. Only tables with one row per measure are broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1638 -> 1783 s, shuffle 3.71 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 1.24 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 285 -> 285 MB; at 6 GB of input CPU 5944 -> 5414 s, shuffle 25.48 -> 14.22 GB, spill 1.44 -> 1.44 GB, read 7.14 -> 7.40 GB, longest task 25 -> 30 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1366 -> 1442 s, shuffle 3.74 -> 2.24 GB, spill 0.00 -> 0.13 GB, read 1.22 -> 1.26 GB, longest task 25 -> 15 s, peak JVM execution memory of a task 974 -> 839 MB.

@@ -84,19 +84,32 @@ def key_profile(df: DataFrame, key: list[str], table: str) -> DataFrame:
 
 
 def fact_checks(fact: DataFrame, geo: DataFrame, dim: DataFrame) -> DataFrame:
-    """All checks of the measure fact, from one pass over it."""
+    """All checks of the measure fact, from one pass over it.
+
+    Rows are counted per tract and year before the tracts are looked up, so the
+    fact itself is not shuffled.
+    """
     tracts = geo.select("tract_fips", F.lit(True).alias("_tract")).distinct()
     measures = dim.filter(F.col("source") == "PLACES").groupBy("measure_id").agg(
         F.count(F.lit(1)).alias("_measure"), F.max(F.col("unit") == "percent").alias("_percent"))
     v = F.col("data_value")
+    # one row per measure, however long the feed is
+    per_tract = fact.join(F.broadcast(measures), "measure_id", "left").groupBy("tract_fips", "year").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count(F.when(F.col("_measure").isNull(), 1)).alias("_no_measure"),
+        F.count(F.when(F.col("_percent") & ((v < 0) | (v > 100)), 1)).alias("_out_of_range"))
+
+    def total(rows: Column | str) -> Column:
+        return F.coalesce(F.sum(rows), F.lit(0))
+
     counts = {
-        "fact_orphan_tract": (F.count(F.when(F.col("_tract").isNull(), 1)), 0),
-        "fact_orphan_measure": (F.count(F.when(F.col("_measure").isNull(), 1)), 0),
-        "percent_out_of_range": (F.count(F.when(F.col("_percent") & ((v < 0) | (v > 100)), 1)), 0),
+        "fact_orphan_tract": (total(F.when(F.col("_tract").isNull(), F.col("_rows"))), 0),
+        "fact_orphan_measure": (total("_no_measure"), 0),
+        "percent_out_of_range": (total("_out_of_range"), 0),
         "distinct_years": (F.countDistinct("year"), None),
-        "rows_fact": (F.count(F.lit(1)), None),
+        "rows_fact": (total("_rows"), None),
     }
-    one = fact.join(tracts, "tract_fips", "left").join(measures, "measure_id", "left").agg(
+    one = per_tract.join(tracts, "tract_fips", "left").agg(
         *[count.alias(name) for name, (count, _) in counts.items()])
     rows = one.select(F.explode(F.array(*[
         F.struct(F.lit(name).alias("check_name"), F.col(name).alias("bad_rows"),

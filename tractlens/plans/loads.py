@@ -119,8 +119,12 @@ def measure_row_fault() -> Column:
 def classify_measure_rows(health_measures: DataFrame, tracts: DataFrame) -> DataFrame:
     """Every feed row with its typed fields and ``reason`` (null when the
     row counts, else the first failed rule)."""
+    return classify_typed_rows(typed_measure_rows(health_measures), tracts)
+
+
+def classify_typed_rows(typed: DataFrame, tracts: DataFrame) -> DataFrame:
+    """``classify_measure_rows`` for rows that are typed already."""
     known = tracts.select(F.col("tract_fips").alias("_known"))
-    typed = typed_measure_rows(health_measures)
     flagged = typed.join(known, typed["locationid"] == known["_known"], "left")
     reason = measure_row_fault().when(F.col("_known").isNull(), "unknown_tract")
     return flagged.withColumn("reason", reason).drop("_known")
@@ -201,6 +205,18 @@ def arriving_release_rows(classified: DataFrame, release: str) -> DataFrame:
                                "total_population"])
 
 
+def rows_of_first_release(typed: DataFrame, fact: DataFrame) -> DataFrame:
+    """Typed feed rows of the earliest release that has their measure.
+
+    The measure fact keeps the earliest release of every key, so it knows the
+    earliest of every measure: one row per measure, however long the feed is.
+    """
+    releases = fact.select("measure_id", F.col("release").alias("_first")).distinct()
+    first = first_per_key(releases, ["measure_id"], ["_first"])
+    return typed.join(F.broadcast(first), (F.col("measureid") == F.col("measure_id"))
+                      & F.col("_release").eqNullSafe(F.col("_first")), "left_semi")
+
+
 def build_measure_dim(classified: DataFrame) -> DataFrame:
     """Measure dimension: every counted feed measure plus the fixed survey
     measures, numbered 1..n by (source, measure_id)."""

@@ -10,6 +10,7 @@ rebuilt, which is how the refresh job cuts lineage between stages.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -50,14 +51,17 @@ class StudyModel:
     def tracts(self) -> DataFrame:
         return L.tract_keys(self.raw("tract_shapes"))
 
-    def dealt(self, name: str, tract: str | Column) -> tuple[DataFrame, DataFrame]:
+    def dealt(self, name: str, tract: str | Column,
+              prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> tuple[DataFrame, DataFrame]:
         """The rows of a raw table dealt by tract, and the tract keys dealt alike.
 
         Each task then looks its rows up in a hash table of its own tracts, and
-        the rows are neither shuffled again nor sorted for it.
+        the rows are neither shuffled again nor sorted for it. What ``prepare``
+        drops or makes smaller is dropped or smaller before the shuffle.
         """
         rows = self.raw(name)
         tasks = task_count(rows)
+        rows = prepare(rows)
         if tasks == 1:
             return rows, self.tracts
         keys = L.tract_keys(self.raw("tract_shapes").repartition(tasks, "geoid"))
@@ -76,7 +80,7 @@ class StudyModel:
     @cached_property
     def dealt_measure_rows(self) -> DataFrame:
         """The classified rows dealt by tract, for tables that group them."""
-        return L.classify_measure_rows(*self.dealt("health_measures", "locationid"))
+        return L.classify_typed_rows(*self.dealt("health_measures", "locationid", L.typed_measure_rows))
 
     @cached_property
     def measures(self) -> DataFrame:
@@ -96,7 +100,16 @@ class StudyModel:
 
     @cached_property
     def measure_dim(self) -> DataFrame:
-        return self._get("measure_dim", lambda: L.build_measure_dim(self.dealt_measure_rows))
+        return self._get("measure_dim", self._build_measure_dim)
+
+    def _build_measure_dim(self) -> DataFrame:
+        fact = self._stored("load_health_measures")
+        if fact is None:
+            return L.build_measure_dim(self.dealt_measure_rows)
+        # a measure is named by its earliest release: later ones need no tract lookup
+        return L.build_measure_dim(L.classify_typed_rows(*self.dealt(
+            "health_measures", "locationid",
+            lambda rows: L.rows_of_first_release(L.typed_measure_rows(rows), fact))))
 
     @cached_property
     def vulnerability(self) -> DataFrame:
